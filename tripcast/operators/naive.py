@@ -58,10 +58,12 @@ def seasonal_naive_models(split_rows: DataFrame, h: int, seasons: dict[str, int]
     per (series, step) folds them into columns.  The aggregate groups by
     ``unique_id`` first, which the split already partitions on.
     """
-    tagged = [
-        F.transform(_season_steps(h, m), lambda s, i=i: F.struct(F.lit(i).alias("model"), s["step"].alias("step"), s["v"].alias("v")))
-        for i, m in enumerate(seasons.values())
-    ]
+    def tag(model_index: int):
+        return lambda s: F.struct(
+            F.lit(model_index).alias("model"), s["step"].alias("step"), s["v"].alias("v")
+        )
+
+    tagged = [F.transform(_season_steps(h, m), tag(i)) for i, m in enumerate(seasons.values())]
     rows = split_rows.where(F.col("rn") > F.lit(h)).select(
         UID, "last_train_ds", F.explode(F.concat(*tagged)).alias("f")
     )
