@@ -117,3 +117,15 @@ BASELINE_RESULTS = T.StructType(
         T.StructField("y", T.DoubleType()),
     ]
 )
+
+# Latest-run forecast store: one row per model, series and hour.
+FORECAST_LATEST = T.StructType(
+    [
+        T.StructField("model", T.StringType()),
+        T.StructField("unique_id", T.StringType()),
+        T.StructField("ds", T.TimestampNTZType()),
+        T.StructField("forecast", T.DoubleType()),
+        T.StructField("run_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]
+)
