@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tripcast.functions.time import add_hours
 
 UID, DS, Y = "unique_id", "ds", "y"
-HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def top_series(
@@ -63,7 +62,7 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
     lo = panel.agg(F.min(DS)).scalar()
     hi = panel.agg(F.max(DS)).scalar()
     ids = panel.select(UID).distinct()
-    grid = ids.select(UID, F.explode(F.sequence(lo, hi, HOUR)).alias(DS), F.lit(0).cast("bigint").alias(Y))
+    grid = ids.select(UID, F.explode(F.sequence(lo, hi, F.make_dt_interval(hours=F.lit(1)))).alias(DS), F.lit(0).cast("bigint").alias(Y))
     return (
         panel.select(UID, DS, Y)
         .unionByName(grid)

@@ -72,6 +72,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created moments ago (a scratch model copy)."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
