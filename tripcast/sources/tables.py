@@ -115,9 +115,10 @@ class SnapshotTable:
         return v[-1] if v else None
 
     def read(self, version: int | None = None) -> DataFrame:
+        """Snapshot ``version`` (default: newest); a negative version is the empty table."""
         if version is None:
             version = self.current_version()
-        if version is None:
+        if version is None or version < 0:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(
             os.path.join(self.path, f"v={version}")
