@@ -13,16 +13,18 @@ from tripcast.streaming import demand_stream, forecast_stream
 def hourly_demand_stream(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Hourly zone demand kept current from streamed trip files, late records included."""
     base = output_dir(spark, catalog_dir, "streams/hourly_demand")
+    trips = demand_stream.trip_stream(spark, catalog_dir)
     return demand_stream.run_hourly_stream(
-        spark, catalog_dir, f"{base}/table", f"{base}/checkpoint", [JANUARY, FEBRUARY]
+        spark, trips, f"{base}/table", f"{base}/checkpoint", [JANUARY, FEBRUARY]
     )
 
 
 def daily_borough_demand_stream(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Daily treated and control borough demand kept current from streamed trip files."""
     base = output_dir(spark, catalog_dir, "streams/daily_borough_demand")
+    trips = demand_stream.trip_stream(spark, catalog_dir)
     return demand_stream.run_daily_stream(
-        spark, catalog_dir, read_zones(spark, catalog_dir), f"{base}/table", f"{base}/checkpoint",
+        spark, trips, read_zones(spark, catalog_dir), f"{base}/table", f"{base}/checkpoint",
         [JANUARY, FEBRUARY], [TREATED, CONTROL],
     )
 
@@ -30,7 +32,8 @@ def daily_borough_demand_stream(spark: SparkSession, catalog_dir: str) -> DataFr
 def forecast_runs_latest_stream(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Latest-run forecast store kept current from streamed forecast deliveries."""
     base = output_dir(spark, catalog_dir, "streams/forecast_latest")
+    runs = forecast_stream.forecast_run_stream(spark, catalog_dir)
     return forecast_stream.run_latest_stream(
-        spark, catalog_dir, read_zones(spark, catalog_dir), f"{base}/table",
+        spark, runs, read_zones(spark, catalog_dir), f"{base}/table",
         f"{base}/quarantine", f"{base}/checkpoint",
     )

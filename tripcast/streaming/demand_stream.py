@@ -100,24 +100,26 @@ def daily_view(table: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_stream(spark: SparkSession, source_folder: str, table_path: str, checkpoint: str,
-                      months: list[dt.date], files_per_batch: int = 1) -> DataFrame:
-    """Stream trip files into the hourly demand table and return its current view."""
+def trip_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Trip files ``trips.parquet`` arriving in ``folder``, read with the declared schema."""
+    return file_stream(spark, folder, "trips.parquet", schemas.TRIPS, files_per_batch)
+
+
+def run_hourly_stream(spark: SparkSession, trips: DataFrame, table_path: str, checkpoint: str,
+                      months: list[dt.date]) -> DataFrame:
+    """Stream trip records into the hourly demand table and return its current view."""
     table = SnapshotTable(spark, table_path, HOURLY_STATE)
     sink = SnapshotSink(table, _add(["pickup_hour", "pickup_zone_id"], ["fare_sum", "distance_sum"]),
                         hourly_partials(months))
-    stream = file_stream(spark, source_folder, "trips", schemas.TRIPS, files_per_batch)
-    run_to_completion(stream, sink, checkpoint)
+    run_to_completion(trips, sink, checkpoint)
     return hourly_view(table.read())
 
 
-def run_daily_stream(spark: SparkSession, source_folder: str, zones: DataFrame, table_path: str,
-                     checkpoint: str, months: list[dt.date], boroughs: list[str],
-                     files_per_batch: int = 1) -> DataFrame:
-    """Stream trip files into the daily borough demand table and return its current view."""
+def run_daily_stream(spark: SparkSession, trips: DataFrame, zones: DataFrame, table_path: str,
+                     checkpoint: str, months: list[dt.date], boroughs: list[str]) -> DataFrame:
+    """Stream trip records into the daily borough demand table and return its current view."""
     table = SnapshotTable(spark, table_path, DAILY_STATE)
     sink = SnapshotSink(table, _add(["ride_date", "borough"], ["fare_sum"]),
                         daily_partials(zones, months, boroughs))
-    stream = file_stream(spark, source_folder, "trips", schemas.TRIPS, files_per_batch)
-    run_to_completion(stream, sink, checkpoint)
+    run_to_completion(trips, sink, checkpoint)
     return daily_view(table.read())

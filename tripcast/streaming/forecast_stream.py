@@ -32,11 +32,15 @@ class _QuarantiningSink(SnapshotSink):
         super().__call__(batch, batch_id)
 
 
-def run_latest_stream(spark: SparkSession, source_folder: str, zones: DataFrame, store_path: str,
-                      quarantine_path: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def forecast_run_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Forecast delivery files ``forecast_runs.parquet`` arriving in ``folder``."""
+    return file_stream(spark, folder, "forecast_runs.parquet", schemas.FORECAST_RUNS, files_per_batch)
+
+
+def run_latest_stream(spark: SparkSession, runs: DataFrame, zones: DataFrame, store_path: str,
+                      quarantine_path: str, checkpoint: str) -> DataFrame:
     """Stream forecast deliveries into the latest-run store and return the store."""
     table = SnapshotTable(spark, store_path, schemas.FORECAST_LATEST)
     sink = _QuarantiningSink(table, zones, quarantine_path)
-    stream = file_stream(spark, source_folder, "forecast_runs", schemas.FORECAST_RUNS, files_per_batch)
-    run_to_completion(stream, sink, checkpoint)
+    run_to_completion(runs, sink, checkpoint)
     return table.read()

@@ -63,11 +63,11 @@ def run_to_completion(stream: DataFrame, sink: SnapshotSink, checkpoint: str) ->
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` that arrive in ``folder``."""
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """Stream the Parquet files whose names match ``pattern`` as they arrive in ``folder``."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
