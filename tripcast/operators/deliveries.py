@@ -142,6 +142,22 @@ def path_median(samples: DataFrame) -> DataFrame:
     )
 
 
+def path_intervals(samples: DataFrame, levels: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
+    """Interpolated quantiles of the sample paths per run, series and hour.
+
+    Same de-duplication and partitioning as :func:`path_median`; one
+    ``percentile`` call returns every level.
+    """
+    group = ["run_id", "unique_id", "ds"]
+    distinct = samples.repartition(*group).dropDuplicates(group + ["sample_id"])
+    value = nan_to_null("value")
+    q = distinct.groupBy(*group).agg(
+        F.percentile(value, list(levels)).alias("_q"), F.count(value).cast("bigint").alias("n_samples")
+    )
+    names = [f"q{round(level * 100):02d}" for level in levels]
+    return q.select(*group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], "n_samples")
+
+
 def leaderboard(by_model: DataFrame, baseline: str = "seasonal_naive") -> DataFrame:
     """Rank models by WAPE with the change relative to the baseline model.
 

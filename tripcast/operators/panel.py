@@ -167,3 +167,10 @@ def future_index(split_rows: DataFrame, h: int = 168) -> DataFrame:
     return last.select(
         UID, F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"), "last_train_ds"
     ).select(UID, "step", add_hours("last_train_ds", F.col("step")).alias(DS))
+
+
+def demand_profile(dense: DataFrame) -> DataFrame:
+    """Mean value per series by weekday (Monday 0) and hour of day."""
+    return dense.groupBy(
+        UID, F.weekday(DS).alias("dayofweek"), F.hour(DS).alias("hour")
+    ).agg(F.avg(F.col(Y).cast("double")).alias("mean_trips"), F.count(F.lit(1)).alias("n_hours"))

@@ -130,3 +130,8 @@ def sample_median_wape(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
     scored = deliveries.score_against(valid, actual_hourly(spark, catalog_dir), STUDY_START, STUDY_END)
     return metrics.wape(scored, by=["run_id"], forecast="median")
+
+
+def sample_path_intervals(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """10%, 50% and 90% quantiles of each probabilistic run's paths per series and hour."""
+    return deliveries.path_intervals(read_forecast_samples(spark, catalog_dir))

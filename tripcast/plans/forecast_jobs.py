@@ -48,6 +48,11 @@ def dense_panel_all_zones(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return panel.fill_gaps(panel.to_panel(hourly_rollup(spark, catalog_dir)))
 
 
+def zone_demand_profile(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Mean hourly trips of every zone by weekday and hour over the gap-filled panel."""
+    return panel.demand_profile(dense_panel_all_zones(spark, catalog_dir))
+
+
 def panel_bounds(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Series count, first and last hour, hours spanned and rows of the top panel."""
     return panel.panel_bounds(series_panel(spark, catalog_dir))
