@@ -1,9 +1,11 @@
 """Session-level settings: where jobs keep checkpoints and stored tables.
 
-Stored tables, model files and streaming progress live under the shared
-folder the cluster names in ``spark.checkpoint.dir``, so that a job restarted
-in a new session finds its earlier output and progress.  Only a local session
-without that setting gets a private scratch folder, created once per session.
+Checkpoints, stored tables, model files and streaming progress live under
+the shared folder the cluster names in ``spark.checkpoint.dir``, so a job
+restarted in a new session finds its earlier output and progress.  The
+optional runtime setting ``tripcast.output.dir`` moves the stored tables
+elsewhere (for example a fresh folder per benchmark run).  Only a local
+session without any checkpoint folder gets a private scratch folder.
 """
 
 from __future__ import annotations
@@ -13,17 +15,21 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+OUTPUT_DIR_KEY = "tripcast.output.dir"
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared working folder of this session, from ``spark.checkpoint.dir``."""
+    """Shared checkpoint folder of this session (``spark.checkpoint.dir``)."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -36,5 +42,8 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, *parts: str) -> str:
-    """Path of a stored table or artefact below the session's working folder."""
-    return os.path.join(work_dir(spark), "tripcast", *parts)
+    """Path of a stored table or artefact: below ``tripcast.output.dir`` if set,
+    else below the session's checkpoint folder."""
+    root = work_dir(spark)
+    base = spark.conf.get(OUTPUT_DIR_KEY, None) or os.path.join(root, "tripcast")
+    return os.path.join(base, *parts)

@@ -5,9 +5,11 @@ through; :func:`is_positive` excludes null and NaN explicitly.
 
 :func:`rounded_mean` gives the exact mean of the stored values rounded half
 away from zero.  Averaging doubles and calling ``round`` can land on the wrong
-side of a ``.xx5`` boundary; instead the values are summed as decimals (exact
-for up to six decimal places, which covers money and miles) and the rounded
-quotient is an integer division, so no floating-point step can flip a digit.
+side of a ``.xx5`` boundary.  Instead every value is turned into an integer
+count of micro-units (millionths), which is exact for values with up to six
+decimal places and magnitudes below a billion, the sums are 64-bit integer
+sums that whole-stage code generation keeps in registers, and the rounded
+quotient is one exact integral division.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type used for exact sums: 12 integer digits and 6 decimal places.
-EXACT_DECIMAL = "decimal(18,6)"
+# Values are summed as integer millionths.
+MICRO = 10**6
 
 
 def _col(c) -> Column:
@@ -35,22 +37,28 @@ def positive_filter(c) -> Column:
     return (col > 0) & ~F.isnan(col)
 
 
+def micro_units(c) -> Column:
+    """The value in integer millionths, exact for up to six decimal places."""
+    return F.round(_col(c) * F.lit(float(MICRO))).cast("bigint")
+
+
 def exact_sum(c) -> Column:
-    """Exact decimal sum of a double column (an aggregate expression)."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL))
+    """Exact sum of a double column in integer millionths (an aggregate expression)."""
+    return F.sum(micro_units(c))
 
 
-def rounded_ratio(total: Column, n: Column, places: int = 2) -> Column:
+def rounded_ratio(total_micro: Column, n: Column, places: int = 2) -> Column:
     """``total / n`` rounded half away from zero to ``places`` decimals, as double.
 
-    ``total`` is an exact decimal and ``n`` a count.  The result is
-    ``sign(total) * ((2 * 10^p * |total| + n) div (2 * n)) / 10^p``; ``div`` is
-    Spark's exact integral division.  Null when ``n`` is 0.
+    ``total_micro`` is an exact sum in millionths and ``n`` a count.  With
+    ``u = 10^(6 - places)`` the rounded value in units of ``10^-places`` is
+    ``(2 * |total| + n * u) div (2 * n * u)``, Spark's exact integral division.
+    Null when ``n`` is 0.
     """
-    scale = 10**places
-    units = F.abs(total) * F.lit(2 * scale) + n
-    quotient = F.call_function("div", units, n * F.lit(2))
-    return F.when(n > 0, F.signum(total) * quotient.cast("double") / F.lit(float(scale)))
+    unit = 10 ** (6 - places)
+    numerator = F.abs(total_micro) * F.lit(2) + n * F.lit(unit)
+    quotient = F.call_function("div", numerator, n * F.lit(2 * unit))
+    return F.when(n > 0, F.signum(total_micro) * quotient.cast("double") / F.lit(float(10**places)))
 
 
 def rounded_mean(c, places: int = 2) -> Column:

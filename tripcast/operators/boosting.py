@@ -36,11 +36,14 @@ def fit_global(
     step_size: float = 0.05,
     min_rows_per_leaf: int = 20,
     max_bins: int = 32,
+    checkpoint_every: int = 20,
 ) -> GBTRegressionModel:
     """Fit one boosted-tree regressor on the features of every series.
 
     MLlib fits each tree to twice the residual, so a step size of 0.05 acts
-    like a learning rate of 0.1 on the residual.
+    like a learning rate of 0.1 on the residual.  The learner checkpoints its
+    running predictions every ``checkpoint_every`` trees (into the session's
+    checkpoint folder), so a lost executor never replays the whole ensemble.
     """
     assembler = VectorAssembler(inputCols=feature_names(lags), outputCol="features")
     train = assembler.transform(features).select(
@@ -49,7 +52,7 @@ def fit_global(
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=n_trees, seed=seed,
         maxDepth=max_depth, stepSize=step_size, minInstancesPerNode=min_rows_per_leaf,
-        maxBins=max_bins, cacheNodeIds=True,
+        maxBins=max_bins, checkpointInterval=checkpoint_every,
     )
     return gbt.fit(train)
 

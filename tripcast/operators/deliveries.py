@@ -162,16 +162,18 @@ def leaderboard(by_model: DataFrame, baseline: str = "seasonal_naive") -> DataFr
     """Rank models by WAPE with the change relative to the baseline model.
 
     ``delta_pct = 100 * (wape / baseline wape - 1)``; models with missing
-    forecasts are not ranked.  The table has one row per model.
+    forecasts are not ranked.  The input has one row per model, so the
+    baseline's WAPE is read with a window over that small table instead of a
+    second evaluation of the scoring plan.
     """
-    base = by_model.where(F.col("model") == F.lit(baseline)).agg(F.max("wape")).scalar()
+    every_model = Window.partitionBy()
+    base = F.max(F.when(F.col("model") == F.lit(baseline), F.col("wape"))).over(every_model)
     complete = F.col("n_missing_pred") == 0
     order = Window.partitionBy(complete).orderBy("wape", "model")
-    delta = F.when(base.isNotNull() & (base != 0), F.lit(100.0) * (F.col("wape") / base - 1))
+    usable = base.isNotNull() & (base != 0)
+    delta = F.when(usable, F.when(F.col("model") == F.lit(baseline), F.lit(0.0))
+                   .otherwise(F.lit(100.0) * (F.col("wape") / base - 1)))
     return by_model.select(
-        "model", "wape",
-        F.when(F.col("model") == F.lit(baseline), F.when(base.isNotNull() & (base != 0), F.lit(0.0)))
-        .otherwise(delta).alias("delta_pct"),
-        "n_missing_pred",
+        "model", "wape", delta.alias("delta_pct"), "n_missing_pred",
         F.when(complete, F.row_number().over(order)).alias("rank"),
     )

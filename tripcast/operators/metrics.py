@@ -13,15 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def wape_columns(y: str = "y", forecast: str = "forecast") -> list[Column]:
-    """Aggregate expressions: n_rows, n_missing_pred, sum_abs_error, sum_actual, wape."""
-    yc = F.col(y).cast("double")
+def wape_columns(y: str = "y", forecast: str = "forecast", rows: Column | None = None) -> list[Column]:
+    """Aggregate expressions: n_rows, n_missing_pred, sum_abs_error, sum_actual, wape.
+
+    ``rows`` optionally restricts every expression to the rows where it holds.
+    """
+    keep = F.lit(True) if rows is None else F.coalesce(rows, F.lit(False))
+    yc = F.when(keep, F.col(y).cast("double"))
     fc = F.col(forecast).cast("double")
     sae = F.coalesce(F.sum(F.when(yc.isNotNull() & fc.isNotNull(), F.abs(yc - fc))), F.lit(0.0))
     sa = F.coalesce(F.sum(yc), F.lit(0.0))
     return [
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count(F.when(fc.isNull(), 1)).cast("bigint").alias("n_missing_pred"),
+        F.count(F.when(keep, 1)).cast("bigint").alias("n_rows"),
+        F.count(F.when(keep & fc.isNull(), 1)).cast("bigint").alias("n_missing_pred"),
         sae.alias("sum_abs_error"),
         sa.alias("sum_actual"),
         F.when(sa == 0, F.lit(0.0)).otherwise(F.lit(100.0) * sae / sa).alias("wape"),

@@ -72,3 +72,40 @@ def seasonal_naive_models(split_rows: DataFrame, h: int, seasons: dict[str, int]
         *[F.max(F.when(F.col("f.model") == i, F.col("f.v"))).alias(name) for i, name in enumerate(seasons)],
     )
     return folded.select(UID, add_hours("last_train_ds", F.col("step")).alias(DS), *seasons)
+
+
+def scored_seasonal_naive(split_rows: DataFrame, h: int = 168, m: int = 24, name: str = "seasonal_naive") -> DataFrame:
+    """Seasonal naive forecasts matched to the test actual at the same hour, in one pass.
+
+    Every split-frame row emits what it contributes: a training row in the
+    last season emits its forecast steps, a test row emits its actual, and
+    every row marks its split.  One aggregate per (series, hour) then pairs a
+    forecast with its actual; it groups by ``unique_id`` first, which the
+    split already partitions on, so no join and no further shuffle is needed.
+    Output: ``unique_id, ds, <name>, y, has_forecast, is_train``; rows with
+    ``has_forecast`` are the forecast rows, ``y`` is null where no test row
+    exists at that hour.
+    """
+    test = F.col("rn") <= F.lit(h)
+    own = F.array(F.struct(
+        F.col(DS).alias("ds"),
+        F.lit(None).cast("double").alias("f"),
+        F.when(test, F.col(Y).cast("double")).alias("y"),
+        F.lit(False).alias("has_forecast"),
+        (~test).alias("is_train"),
+    ))
+    steps = F.transform(_season_steps(h, m), lambda s: F.struct(
+        add_hours("last_train_ds", s["step"]).alias("ds"),
+        s["v"].alias("f"),
+        F.lit(None).cast("double").alias("y"),
+        F.lit(True).alias("has_forecast"),
+        F.lit(False).alias("is_train"),
+    ))
+    contributions = F.when(test, own).otherwise(F.concat(own, steps))
+    rows = split_rows.select(UID, F.explode(contributions).alias("c"))
+    return rows.groupBy(UID, F.col("c.ds").alias(DS)).agg(
+        F.max("c.f").alias(name),
+        F.max("c.y").alias("y"),
+        F.max("c.has_forecast").alias("has_forecast"),
+        F.max("c.is_train").alias("is_train"),
+    )

@@ -62,10 +62,14 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
     lo = panel.agg(F.min(DS)).scalar()
     hi = panel.agg(F.max(DS)).scalar()
     ids = panel.select(UID).distinct()
-    grid = ids.select(UID, F.explode(F.sequence(lo, hi, F.make_dt_interval(hours=F.lit(1)))).alias(DS), F.lit(0).cast("bigint").alias(Y))
+    step = F.make_dt_interval(hours=F.lit(1))
+    grid = ids.select(UID, F.explode(F.sequence(lo, hi, step)).alias(DS), F.lit(0).cast("bigint").alias(Y))
+    # One shuffle by series: the merge aggregate and every later per-series
+    # window reuse this partitioning.
     return (
         panel.select(UID, DS, Y)
         .unionByName(grid)
+        .repartition(UID)
         .groupBy(UID, DS)
         .agg(F.sum(Y).alias(Y))
     )

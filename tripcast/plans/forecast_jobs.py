@@ -109,41 +109,49 @@ def multi_model_forecast(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def _scored_naive(split: DataFrame) -> DataFrame:
-    fc = naive.seasonal_naive(split, HORIZON, SEASON)
-    test = split.where(F.col("is_test"))
-    return metrics.attach_actuals(fc, test)
+    """Seasonal naive forecast rows with their test actual (one pass, no join)."""
+    return naive.scored_seasonal_naive(split, HORIZON, SEASON)
 
 
 def forecast_vs_actual(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Seasonal naive forecasts with the test actual attached."""
-    return _scored_naive(_dense_split(spark, catalog_dir)).select(
-        "unique_id", "ds", "seasonal_naive", "y"
-    )
+    scored = _scored_naive(_dense_split(spark, catalog_dir))
+    return scored.where("has_forecast").select("unique_id", "ds", "seasonal_naive", "y")
+
+
+WAPE_SUMMARY = "wape double, sum_abs_error double, sum_actual double, n_rows bigint, n_missing_pred bigint"
 
 
 def seasonal_naive_wape(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Flagship: WAPE of the seasonal naive forecast of the top zones' test week.
 
     Builds and stores the hourly table, fills the top-20 panel, holds out the
-    last 168 hours, forecasts with season 24 and scores the result.
+    last 168 hours, forecasts with season 24 and scores the result.  The
+    score and the train/test row counts come from one aggregate over one
+    pass of the panel.
     """
     hourly = build_hourly_table(spark, catalog_dir)
     split = panel.split_frame(dense_top_panel(hourly), HORIZON)
-    counts = {r["split"]: r["n_rows"] for r in panel.split_counts(split).collect()}
-    report("seasonal_naive_wape", train_rows=counts.get("train"), test_rows=counts.get("test"))
     scored = _scored_naive(split)
-    return metrics.wape(scored, forecast="seasonal_naive").select(
-        "wape", "sum_abs_error", "sum_actual", "n_rows", "n_missing_pred"
-    )
+    summary = scored.agg(
+        *metrics.wape_columns(forecast="seasonal_naive", rows=F.col("has_forecast")),
+        F.count(F.when(F.col("is_train"), 1)).alias("train_rows"),
+        F.count(F.when(~F.col("is_train") & F.col("y").isNotNull(), 1)).alias("test_rows"),
+    ).first()
+    report("seasonal_naive_wape", train_rows=summary["train_rows"], test_rows=summary["test_rows"],
+           wape=summary["wape"])
+    values = [summary[c] for c in ("wape", "sum_abs_error", "sum_actual", "n_rows", "n_missing_pred")]
+    return spark.createDataFrame([values], WAPE_SUMMARY)
 
 
 def sparse_seasonal_naive_wape(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """WAPE of the seasonal naive baseline on the unfilled panel, split by rows."""
     split = panel.split_frame(series_panel(spark, catalog_dir), HORIZON)
     scored = _scored_naive(split)
+    has = F.col("has_forecast")
     out = scored.agg(
-        *metrics.wape_columns(forecast="seasonal_naive"),
-        F.count(F.when(F.col("y").isNull(), 1)).cast("bigint").alias("n_missing_actual"),
+        *metrics.wape_columns(forecast="seasonal_naive", rows=has),
+        F.count(F.when(has & F.col("y").isNull(), 1)).cast("bigint").alias("n_missing_actual"),
     )
     return out.select(
         "wape", "sum_abs_error", "sum_actual", "n_rows", "n_missing_pred", "n_missing_actual"
@@ -153,5 +161,5 @@ def sparse_seasonal_naive_wape(spark: SparkSession, catalog_dir: str) -> DataFra
 def seasonal_naive_wape_by_zone(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """WAPE per zone of the all-zone seasonal naive baseline."""
     split = panel.split_frame(dense_panel_all_zones(spark, catalog_dir), HORIZON)
-    scored = _scored_naive(split)
+    scored = _scored_naive(split).where("has_forecast")
     return metrics.wape(scored, by=["unique_id"], forecast="seasonal_naive")

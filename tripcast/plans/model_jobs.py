@@ -36,11 +36,13 @@ def feature_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame, float]:
     """Fit the global model on the training rows of ``split`` and forecast recursively.
 
-    The feature matrix is checkpointed so that the many passes of the tree
-    learner read it from the checkpoint folder instead of recomputing it.
+    The feature matrix is spread over one partition per core and
+    checkpointed, so the many passes of the tree learner run in parallel and
+    read it from the checkpoint folder instead of recomputing it.
     """
     started = time.time()
-    matrix = features.lag_features(split, LAGS).checkpoint()
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    matrix = features.lag_features(split, LAGS).repartition(parts).checkpoint()
     model = boosting.fit_global(matrix, LAGS, n_trees=GBT_TREES, seed=GBT_SEED)
     ensemble = boosting.TreeEnsemble.from_model(spark, model, store_path(spark, "scratch"))
     tails = boosting.series_tails(split, HORIZON, max(LAGS))

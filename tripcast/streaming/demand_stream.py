@@ -23,7 +23,7 @@ from tripcast.sources import schemas
 from tripcast.sources.tables import SnapshotTable
 from tripcast.streaming.snapshots import SnapshotSink, file_stream, run_to_completion
 
-SUM = T.DecimalType(38, 6)
+SUM = T.LongType()  # exact sums in integer millionths
 
 HOURLY_STATE = T.StructType(
     [
