@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.time import ntz
 from tripcast.functions.values import nan_to_null
+from tripcast.sources.dimensions import bounded_broadcast
 
 CANONICAL_ID = r"^[1-9][0-9]{0,17}$"
 NOT_CANONICAL = "not_canonical_id"
@@ -33,10 +34,11 @@ def canonical_zone(uid: str = "unique_id") -> Column:
 def with_validation(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_id`` (valid rows) and ``reason`` (rejected rows, else null).
 
-    The zone lookup is a fixed dimension; the planner broadcasts it when its
-    size estimate is under the broadcast threshold.
+    The zone lookup is a small dimension; it is broadcast once its row count
+    is checked, so a series id that holds a large share of the rows never
+    concentrates in one shuffle partition.
     """
-    ids = zones.select(F.col("location_id").alias("_zone")).distinct()
+    ids = bounded_broadcast(zones.select(F.col("location_id").alias("_zone")).distinct())
     tagged = rows.withColumn("_num", canonical_zone())
     joined = tagged.join(ids, tagged["_num"] == ids["_zone"], "left")
     reason = (
@@ -124,19 +126,23 @@ def score_against(forecasts: DataFrame, hourly: DataFrame, start, end) -> DataFr
     return joined.withColumn("y", y).drop("_num", "_zone", "_hour", "_trips")
 
 
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """One row per (run, series, sample path, hour).
+
+    The de-duplication aggregates map-side, so even a group of copies that
+    holds a large share of all rows collapses before any shuffle.
+    """
+    return samples.dropDuplicates(["run_id", "unique_id", "ds", "sample_id"])
+
+
 def path_median(samples: DataFrame) -> DataFrame:
     """Interpolated median of the sample paths per run, series and hour.
 
-    Copies (same run, series, sample and hour) count once.  The rows are
-    clustered once by (run, series, hour); de-duplication and the median then
-    run in that partitioning, and a group holds at most one value per sample
-    path.
+    Copies (same run, series, sample and hour) count once; a group then holds
+    at most one value per sample path.
     """
-    group = ["run_id", "unique_id", "ds"]
-    clustered = samples.repartition(*group)
-    distinct = clustered.dropDuplicates(group + ["sample_id"])
     value = nan_to_null("value")
-    return distinct.groupBy(*group).agg(
+    return distinct_samples(samples).groupBy("run_id", "unique_id", "ds").agg(
         F.median(value).alias("median"),
         F.count(value).cast("bigint").alias("n_samples"),
     )
@@ -145,13 +151,12 @@ def path_median(samples: DataFrame) -> DataFrame:
 def path_intervals(samples: DataFrame, levels: tuple[float, ...] = (0.1, 0.5, 0.9)) -> DataFrame:
     """Interpolated quantiles of the sample paths per run, series and hour.
 
-    Same de-duplication and partitioning as :func:`path_median`; one
-    ``percentile`` call returns every level.
+    Same de-duplication as :func:`path_median`; one ``percentile`` call
+    returns every level.
     """
     group = ["run_id", "unique_id", "ds"]
-    distinct = samples.repartition(*group).dropDuplicates(group + ["sample_id"])
     value = nan_to_null("value")
-    q = distinct.groupBy(*group).agg(
+    q = distinct_samples(samples).groupBy(*group).agg(
         F.percentile(value, list(levels)).alias("_q"), F.count(value).cast("bigint").alias("n_samples")
     )
     names = [f"q{round(level * 100):02d}" for level in levels]

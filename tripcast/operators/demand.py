@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripcast.functions.time import day_of, hour_start
 from tripcast.functions.values import exact_sum, positive_filter, rounded_mean, rounded_ratio
 from tripcast.operators.cleaning import DISTANCE, FARE, PICKUP, delivery_cut
+from tripcast.sources.dimensions import bounded_broadcast
 
 ZONE = "pu_location_id"
 
@@ -68,7 +69,7 @@ def daily_demand(
     if boroughs is not None:
         lookup = lookup.where(F.col("borough").isin(boroughs))
     partials = zone_day_partials(trips, months)
-    joined = partials.join(lookup, "zone_id", "inner")
+    joined = partials.join(bounded_broadcast(lookup), "zone_id", "inner")
     return joined.groupBy("ride_date", "borough").agg(
         F.sum("n").alias("total_trips"),
         rounded_ratio(F.sum("fare_sum"), F.sum("n")).alias("avg_fare"),

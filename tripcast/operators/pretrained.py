@@ -94,7 +94,11 @@ def sample_paths(
             })
 
     schema = f"{UID} string, sample_id int, {DS} timestamp_ntz, value double"
-    return histories.select(UID, "last_ds", "history").mapInPandas(infer, schema)
+    # Spread series over one partition per core: inference is CPU-heavy and
+    # small inputs would otherwise be coalesced into a single task.
+    parts = max(histories.sparkSession.sparkContext.defaultParallelism, 1)
+    spread = histories.select(UID, "last_ds", "history").repartition(parts, UID)
+    return spread.mapInPandas(infer, schema)
 
 
 def histories_from_split(split_rows: DataFrame, h: int) -> DataFrame:
