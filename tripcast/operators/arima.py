@@ -9,10 +9,11 @@ procedure of Hyndman and Khandakar (2008) with a faster estimator:
   classical decomposition is at least 0.64;
 * non-seasonal differencing ``d`` (up to 2) while the KPSS level-stationarity
   statistic exceeds its 5% critical value 0.463;
-* a stepwise search over ``p, q <= 3`` and ``P, Q <= 1`` by AICc, where every
-  candidate is estimated by the two-stage Hannan-Rissanen regression (a long
-  autoregression supplies the innovations, then one least-squares fit gives
-  the AR and MA coefficients, seasonal terms additive);
+* a stepwise search over ``p, q <= 3`` and ``P, Q <= 1`` (with or without a
+  drift after one difference) by AICc, where every candidate is estimated by
+  the two-stage Hannan-Rissanen regression: a long autoregression supplies
+  the innovations, then one least-squares fit gives the AR and MA
+  coefficients (seasonal terms additive);
 * fallbacks for short or constant series, and for fits whose forecast is not
   finite: seasonal naive, else the last value.
 
@@ -164,9 +165,11 @@ def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
         d += 1
         levels.append(x)
     seasonal = m > 1 and len(x) >= 3 * m
-    const = d + D <= 1
+    # A mean is always fitted on an undifferenced series; after one
+    # difference the constant is a drift and competes in the search.
+    const_options = [True] if d + D == 0 else ([True, False] if d + D == 1 else [False])
     if np.std(x) == 0:
-        fc = np.full(h, x[-1] if len(x) else 0.0)
+        fc = np.full(h, x[-1] if len(x) else 0.0) if d + D == 0 else np.zeros(h)
         spec = f"ARIMA(0,{d},0)(0,{D},0)[{m}] constant"
     else:
         long_order = min(len(x) // 3, (m + 3) if seasonal else 10)
@@ -176,25 +179,26 @@ def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
         start = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)] if seasonal else [(2, 2, 0, 0), (0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
         tried: dict = {}
 
-        def attempt(order):
-            if order not in tried:
-                tried[order] = _hannan_rissanen(x, order, m, innov, const)
-            return tried[order]
+        def attempt(order, const):
+            if (order, const) not in tried:
+                tried[(order, const)] = _hannan_rissanen(x, order, m, innov, const)
+            return tried[(order, const)]
 
-        fits = [f for f in (attempt(o) for o in start) if f is not None]
+        fits = [f for f in (attempt(o, c) for o in start for c in const_options) if f is not None]
         if not fits:
             return _fallback(y, h, m)
         best = min(fits, key=lambda f: f.aicc)
         improved = True
-        while improved and len(tried) < 60:
+        while improved and len(tried) < 80:
             improved = False
             for cand in _neighbours(best.order, seasonal):
-                f = attempt(cand)
-                if f is not None and f.aicc < best.aicc:
-                    best, improved = f, True
+                for c in const_options:
+                    f = attempt(cand, c)
+                    if f is not None and f.aicc < best.aicc:
+                        best, improved = f, True
         fc = _forecast_fit(best, innov, h)
         p, q, P, Q = best.order
-        spec = f"ARIMA({p},{d},{q})({P},{D},{Q})[{m}]" + (" with constant" if const else "")
+        spec = f"ARIMA({p},{d},{q})({P},{D},{Q})[{m}]" + (" with constant" if best.const else "")
     for level in reversed(levels[:-1]):
         fc = level[-1] + np.cumsum(fc)
     if D:
