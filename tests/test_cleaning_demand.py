@@ -74,3 +74,19 @@ def test_rollup_conserves_counts_and_rounds_means(spark):
     cell = out[(T(2019, 1, 4, 10), 161)]
     assert cell.total_trips == 3 and cell.avg_fare == 1.5 and cell.avg_distance == 1.25
     assert sum(r.total_trips for r in out.values()) == 4
+
+
+def test_zone_lookup_fails_on_repeated_or_null_ids(spark):
+    import pytest
+
+    from tripcast.plans.demand_jobs import validated_zones
+    from tripcast.sources import schemas
+
+    good = spark.createDataFrame([(1, "EWR", "a", "EWR"), (2, None, None, None)], schemas.ZONES)
+    assert validated_zones(good).count() == 2
+    repeated = spark.createDataFrame([(1, "EWR", "a", "EWR"), (1, "Queens", "b", "Boro Zone")], schemas.ZONES)
+    with pytest.raises(Exception, match="unique"):
+        validated_zones(repeated).collect()
+    missing = spark.createDataFrame([(None, "EWR", "a", "EWR")], schemas.ZONES)
+    with pytest.raises(Exception, match="non-null"):
+        validated_zones(missing).collect()

@@ -47,3 +47,26 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     root = work_dir(spark)
     base = spark.conf.get(OUTPUT_DIR_KEY, None) or os.path.join(root, "tripcast")
     return os.path.join(base, *parts)
+
+
+def session_builder(app_name: str = "tripcast", master: str | None = None) -> SparkSession.Builder:
+    """A session builder with the settings these jobs are tuned for.
+
+    Adaptive execution re-plans joins and coalesces small shuffle partitions
+    at run time and splits skewed join partitions; Arrow moves data to the
+    pandas functions in batches.  Cluster-specific sizes (executor memory,
+    ``spark.sql.shuffle.partitions`` of about input bytes / 128 MB,
+    ``spark.checkpoint.dir`` on shared storage) are left to the caller.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    return (
+        builder.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.parquet.filterPushdown", "true")
+        .config("spark.ui.enabled", "false")
+    )
+
