@@ -1,4 +1,4 @@
-"""Builders of small trip tables for unit tests."""
+"""Builders of small trip tables for unit tests; every row built here is made up for the tests."""
 
 import datetime as dt
 

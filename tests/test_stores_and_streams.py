@@ -120,3 +120,16 @@ def test_latest_store_merge_is_a_noop_the_second_time(spark, scratch):
     once = sorted(store.read().collect())
     merge_delivery(store, typed)
     assert sorted(store.read().collect()) == once and store.current_version() == 2
+
+
+def test_zone_csv_round_trip_keeps_types_and_nulls(spark, scratch):
+    from tripcast.sources import read_zones_csv
+    from tripcast.sources.tables import write_csv
+
+    zones = spark.createDataFrame(
+        [(1, "EWR", "Ñandú Crossing, North", "EWR"), (265, None, None, None)], schemas.ZONES)
+    path = os.path.join(scratch, "zones_csv")
+    write_csv(zones, path)
+    back = read_zones_csv(spark, path)
+    assert back.schema == schemas.ZONES
+    assert sorted(back.collect(), key=lambda r: r.location_id) == sorted(zones.collect(), key=lambda r: r.location_id)

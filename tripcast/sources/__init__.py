@@ -5,8 +5,10 @@ from tripcast.sources.readers import (
     read_forecast_samples,
     read_interventions,
     read_table,
+    read_trip_files,
     read_trips,
     read_zones,
+    read_zones_csv,
     table_path,
 )
 
@@ -15,7 +17,9 @@ __all__ = [
     "read_forecast_samples",
     "read_interventions",
     "read_table",
+    "read_trip_files",
     "read_trips",
     "read_zones",
+    "read_zones_csv",
     "table_path",
 ]

@@ -46,3 +46,18 @@ def read_forecast_samples(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return read_table(
         spark, table_path(catalog_dir, "forecast_samples"), schemas.FORECAST_SAMPLES
     )
+
+
+def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Trip records from several delivered Parquet files (one per month) at once."""
+    return spark.read.schema(schemas.TRIPS).parquet(*paths)
+
+
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone lookup delivered as CSV with a header, read with declared types."""
+    return (
+        spark.read.schema(schemas.ZONES)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
