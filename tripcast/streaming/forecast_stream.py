@@ -32,7 +32,7 @@ class _QuarantiningSink(SnapshotSink):
         super().__call__(batch, batch_id)
 
 
-def forecast_run_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def forecast_run_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
     """Forecast delivery files ``forecast_runs.parquet`` arriving in ``folder``."""
     return file_stream(spark, folder, "forecast_runs.parquet", schemas.FORECAST_RUNS, files_per_batch)
 
