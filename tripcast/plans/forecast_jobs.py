@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from tripcast.operators import demand, metrics, naive, panel
 from tripcast.plans.common import HORIZON, JANUARY, SEASON, TOP_K, WEEKLY_SEASON, report
 from tripcast.plans.demand_jobs import build_hourly_table
+from tripcast.config import work_dir
 from tripcast.sources import read_trips
 
 
 def hourly_rollup(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """January hourly zone demand, computed lazily (not stored)."""
-    return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY])
+    """January hourly zone demand, checkpointed.
+
+    Panels read the rollup several times (top-k totals, the panel rows, the
+    grid bounds); the checkpoint scans the trips once and cuts the lineage,
+    so every later read is of the small rollup.
+    """
+    work_dir(spark)  # makes sure the checkpoint folder is set
+    return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY]).checkpoint()
 
 
 def top_zones(hourly: DataFrame, k: int = TOP_K) -> DataFrame:
