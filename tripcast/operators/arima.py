@@ -13,7 +13,8 @@ procedure of Hyndman and Khandakar (2008) with a faster estimator:
   drift after one difference) by AICc, where every candidate is estimated by
   the two-stage Hannan-Rissanen regression: a long autoregression supplies
   the innovations, then one least-squares fit gives the AR and MA
-  coefficients (seasonal terms additive);
+  coefficients (seasonal terms additive); non-stationary or non-invertible
+  fits are rejected;
 * fallbacks for short or constant series, and for fits whose forecast is not
   finite: seasonal naive, else the last value.
 
@@ -109,6 +110,8 @@ def _hannan_rissanen(x: np.ndarray, order, m: int, innov: np.ndarray, const: boo
     if n <= k + 1:
         return None
     coef, *_ = np.linalg.lstsq(design[ok], x[ok], rcond=None)
+    if not (_stable(coef, names, "ar") and _stable(coef, names, "ma")):
+        return None
     resid = np.full(len(x), np.nan)
     resid[ok] = x[ok] - design[ok] @ coef
     sigma2 = float(np.mean(resid[ok] ** 2))
@@ -116,6 +119,21 @@ def _hannan_rissanen(x: np.ndarray, order, m: int, innov: np.ndarray, const: boo
     return _Fit(order, coef, names, sigma2, aicc, resid, x, const)
 
 
+def _stable(coef: np.ndarray, names, kind: str) -> bool:
+    """True when the AR (stationary) or MA (invertible) lag polynomial has all
+    roots outside the unit circle."""
+    lags = {lag: c for c, (k, lag) in zip(coef, names) if k == kind}
+    if not lags:
+        return True
+    order = max(lags)
+    poly = np.zeros(order + 1)
+    poly[0] = 1.0
+    for lag, c in lags.items():
+        poly[lag] = -c if kind == "ar" else c
+    roots = np.roots(poly[::-1])
+    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
+
+
 def _forecast_fit(fit: _Fit, innov: np.ndarray, h: int) -> np.ndarray:
     x = list(fit.x)
     e = list(np.nan_to_num(innov))
