@@ -90,3 +90,14 @@ def test_zone_lookup_fails_on_repeated_or_null_ids(spark):
     missing = spark.createDataFrame([(None, "EWR", "a", "EWR")], schemas.ZONES)
     with pytest.raises(Exception, match="non-null"):
         validated_zones(missing).collect()
+
+
+def test_clean_job_stores_the_quarantine(spark, sf001):
+    from tripcast.plans.common import output_dir
+    from tripcast.plans.demand_jobs import clean_trips
+    from tripcast.sources import read_trips
+
+    kept = clean_trips(spark, sf001).count()
+    stored = spark.read.parquet(output_dir(spark, sf001, "trip_quarantine"))
+    assert kept + stored.count() == read_trips(spark, sf001).count()
+    assert stored.where("reason is null").count() == 0

@@ -13,8 +13,14 @@ from tripcast.sources.tables import replace_partitions, write_table
 
 
 def clean_trips(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Trips in their own file's month with positive fare and distance."""
-    return cleaning.clean_trips(read_trips(spark, catalog_dir))
+    """Trips in their own file's month with positive fare and distance.
+
+    The rejected rows, each with the first rule it breaks, are stored in the
+    trip quarantine table; kept and quarantined rows together are the input.
+    """
+    trips = read_trips(spark, catalog_dir)
+    write_table(cleaning.quarantine_trips(trips), output_dir(spark, catalog_dir, "trip_quarantine"))
+    return cleaning.clean_trips(trips)
 
 
 def trip_quarantine(spark: SparkSession, catalog_dir: str) -> DataFrame:
