@@ -74,3 +74,24 @@ def daily_demand(
         F.sum("n").alias("total_trips"),
         rounded_ratio(F.sum("fare_sum"), F.sum("n")).alias("avg_fare"),
     )
+
+
+def hourly_borough_demand(trips: DataFrame, zones: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Hourly trips, mean fare and mean distance per borough.
+
+    Same cleaning as :func:`hourly_demand`; the rollup runs per hour and zone
+    first and only that small table is joined to the zone lookup, then the
+    exact sums are added per borough.  Zones without a borough form one null
+    group; trips of zones missing from the lookup drop.
+    """
+    kept = trips.where(delivery_cut(months) & positive_filter(FARE) & positive_filter(DISTANCE))
+    per_zone = kept.groupBy(hour_start(PICKUP).alias("pickup_hour"), F.col(ZONE).alias("zone_id")).agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(FARE).alias("fare"), exact_sum(DISTANCE).alias("distance")
+    )
+    lookup = bounded_broadcast(zones.select(F.col("location_id").alias("zone_id"), "borough"))
+    n = F.sum("n")
+    return per_zone.join(lookup, "zone_id").groupBy("pickup_hour", "borough").agg(
+        n.alias("total_trips"),
+        rounded_ratio(F.sum("fare"), n).alias("avg_fare"),
+        rounded_ratio(F.sum("distance"), n).alias("avg_distance"),
+    )

@@ -124,6 +124,13 @@ def daily_demand_all_boroughs(spark: SparkSession, catalog_dir: str) -> DataFram
     )
 
 
+def borough_hourly_demand(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Hourly trips, mean fare and mean distance per borough over both deliveries."""
+    return demand.hourly_borough_demand(
+        read_trips(spark, catalog_dir), read_zones(spark, catalog_dir), [JANUARY, FEBRUARY]
+    )
+
+
 def ingest_deliveries(trips: DataFrame, path: str) -> None:
     """Store trip deliveries partitioned by file_month; a re-delivery replaces its month."""
     replace_partitions(trips, path, ["file_month"])
