@@ -101,8 +101,8 @@ def daily_view(table: DataFrame) -> DataFrame:
 
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
-    """Trip files ``trips.parquet`` arriving in ``folder``, read with the declared schema."""
-    return file_stream(spark, folder, "trips.parquet", schemas.TRIPS, files_per_batch)
+    """Trip files ``trips*.parquet`` arriving in ``folder``, read with the declared schema."""
+    return file_stream(spark, folder, "trips*.parquet", schemas.TRIPS, files_per_batch)
 
 
 def run_hourly_stream(spark: SparkSession, trips: DataFrame, table_path: str, checkpoint: str,

@@ -33,8 +33,8 @@ class _QuarantiningSink(SnapshotSink):
 
 
 def forecast_run_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> DataFrame:
-    """Forecast delivery files ``forecast_runs.parquet`` arriving in ``folder``."""
-    return file_stream(spark, folder, "forecast_runs.parquet", schemas.FORECAST_RUNS, files_per_batch)
+    """Forecast delivery files ``forecast_runs*.parquet`` arriving in ``folder``."""
+    return file_stream(spark, folder, "forecast_runs*.parquet", schemas.FORECAST_RUNS, files_per_batch)
 
 
 def run_latest_stream(spark: SparkSession, runs: DataFrame, zones: DataFrame, store_path: str,
