@@ -10,7 +10,7 @@ from tripcast.sources import read_zones
 from tripcast.streaming import demand_stream, forecast_stream
 
 # Layout version of the stored stream state; a new layout starts a new folder.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def hourly_demand_stream(spark: SparkSession, catalog_dir: str) -> DataFrame:

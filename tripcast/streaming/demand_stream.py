@@ -2,7 +2,8 @@
 
 Trip files are read as they arrive.  Each micro-batch is filtered exactly as
 the batch rollups filter, pre-aggregated to one row per cell with a count
-and exact decimal sums, and added into the stored table; means are derived
+and exact integer sums, and added into the stored table, which is kept per
+month so a batch rewrites only the months it touches; means are derived
 from the sums when the table is read.  A record that arrives weeks late just
 adds to its existing cell, and the result is independent of how the stream
 is cut into batches.
@@ -16,12 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.functions.time import day_of, hour_start
+from tripcast.functions.time import day_of, hour_start, month_start
 from tripcast.functions.values import exact_sum, positive_filter, rounded_ratio
 from tripcast.operators.cleaning import DISTANCE, FARE, PICKUP, delivery_cut
 from tripcast.sources import schemas
-from tripcast.sources.tables import SnapshotTable
-from tripcast.streaming.snapshots import SnapshotSink, file_stream, run_to_completion
+from tripcast.streaming.snapshots import MonthlySnapshotSink, file_stream, run_to_completion
 
 SUM = T.LongType()  # exact sums in integer millionths
 
@@ -108,18 +108,21 @@ def trip_stream(spark: SparkSession, folder: str, files_per_batch: int = 8) -> D
 def run_hourly_stream(spark: SparkSession, trips: DataFrame, table_path: str, checkpoint: str,
                       months: list[dt.date]) -> DataFrame:
     """Stream trip records into the hourly demand table and return its current view."""
-    table = SnapshotTable(spark, table_path, HOURLY_STATE)
-    sink = SnapshotSink(table, _add(["pickup_hour", "pickup_zone_id"], ["fare_sum", "distance_sum"]),
-                        hourly_partials(months))
+    sink = MonthlySnapshotSink(
+        spark, table_path, HOURLY_STATE,
+        _add(["pickup_hour", "pickup_zone_id"], ["fare_sum", "distance_sum"]),
+        hourly_partials(months), lambda: month_start("pickup_hour"),
+    )
     run_to_completion(trips, sink, checkpoint)
-    return hourly_view(table.read())
+    return hourly_view(sink.read())
 
 
 def run_daily_stream(spark: SparkSession, trips: DataFrame, zones: DataFrame, table_path: str,
                      checkpoint: str, months: list[dt.date], boroughs: list[str]) -> DataFrame:
     """Stream trip records into the daily borough demand table and return its current view."""
-    table = SnapshotTable(spark, table_path, DAILY_STATE)
-    sink = SnapshotSink(table, _add(["ride_date", "borough"], ["fare_sum"]),
-                        daily_partials(zones, months, boroughs))
+    sink = MonthlySnapshotSink(
+        spark, table_path, DAILY_STATE, _add(["ride_date", "borough"], ["fare_sum"]),
+        daily_partials(zones, months, boroughs), lambda: month_start("ride_date"),
+    )
     run_to_completion(trips, sink, checkpoint)
-    return daily_view(table.read())
+    return daily_view(sink.read())

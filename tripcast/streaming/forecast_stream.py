@@ -2,10 +2,10 @@
 
 Forecast deliveries are read as they arrive.  Every micro-batch is validated
 against the zone lookup; rejected rows are written to the quarantine folder
-under the batch id (a replay rewrites the same file set), valid rows are
-merged into the store by the newest-run rule.  That rule is a maximum, so
-the final store does not depend on arrival order or batch boundaries, and a
-run that arrives after a newer one never replaces it.
+under the batch id (a replay rewrites the same file set), and valid rows are
+merged into the store, kept per forecast month, by the newest-run rule.  That
+rule is a maximum, so the final store does not depend on arrival order or
+batch boundaries, and a run that arrives after a newer one never replaces it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import deliveries
 from tripcast.sources import schemas
-from tripcast.sources.tables import SnapshotTable, write_table
-from tripcast.streaming.snapshots import SnapshotSink, file_stream, run_to_completion
-
-
-class _QuarantiningSink(SnapshotSink):
-    def __init__(self, table: SnapshotTable, zones: DataFrame, quarantine_path: str):
-        super().__init__(table, deliveries.merge_latest, lambda b: deliveries.typed_forecasts(b, zones))
+from tripcast.functions.time import month_start
+from tripcast.sources.tables import write_table
+from tripcast.streaming.snapshots import MonthlySnapshotSink, file_stream, run_to_completion
+
+
+class _QuarantiningSink(MonthlySnapshotSink):
+    def __init__(self, spark: SparkSession, store_path: str, zones: DataFrame, quarantine_path: str):
+        super().__init__(
+            spark, store_path, schemas.FORECAST_LATEST, deliveries.merge_latest,
+            lambda b: deliveries.typed_forecasts(b, zones).select(*schemas.FORECAST_LATEST.fieldNames()),
+            lambda: month_start("ds"),
+        )
         self.zones = zones
         self.quarantine_path = quarantine_path
 
@@ -40,7 +45,6 @@ def forecast_run_stream(spark: SparkSession, folder: str, files_per_batch: int =
 def run_latest_stream(spark: SparkSession, runs: DataFrame, zones: DataFrame, store_path: str,
                       quarantine_path: str, checkpoint: str) -> DataFrame:
     """Stream forecast deliveries into the latest-run store and return the store."""
-    table = SnapshotTable(spark, store_path, schemas.FORECAST_LATEST)
-    sink = _QuarantiningSink(table, zones, quarantine_path)
+    sink = _QuarantiningSink(spark, store_path, zones, quarantine_path)
     run_to_completion(runs, sink, checkpoint)
-    return table.read()
+    return sink.read()
