@@ -25,34 +25,6 @@ from tripcast.sources.tables import SnapshotTable, list_dirs, remove_own_path
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class SnapshotSink:
-    """``foreachBatch`` target that merges every batch into a :class:`SnapshotTable`."""
-
-    def __init__(self, table: SnapshotTable, merge: Merge, prepare: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self.merge = merge
-        self.prepare = prepare
-        self._created: list[int] = []
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        versions = self.table.versions()
-        if target in versions:
-            return
-        base = max((v for v in versions if v <= batch_id), default=None)
-        merged = self.merge(self.table.read(base) if base is not None else self.table.read(-1),
-                            self.prepare(batch))
-        self.table.commit(merged, target)
-        self._created.append(target)
-        self._retire()
-
-    def _retire(self) -> None:
-        """Drop snapshots this sink wrote that are two or more versions old."""
-        while len(self._created) > 2:
-            old = self._created.pop(0)
-            remove_own_path(self.table.spark, os.path.join(self.table.path, f"v={old}"))
-
-
 class MonthlySnapshotSink:
     """``foreachBatch`` target over a state table kept as one snapshot table per month.
 
@@ -60,9 +32,9 @@ class MonthlySnapshotSink:
     the first day of the month of the row's time key).  A batch rewrites only
     the months it touches, so the cost of a batch follows the size of those
     months, not of the whole history.  Each month follows the exactly-once
-    rule of :class:`SnapshotSink`: month ``m`` gets version ``b + 1`` from its
-    newest committed version at or below ``b``, and a replayed batch skips
-    the months it already committed.
+    rule above: month ``m`` gets version ``b + 1`` from its newest committed
+    version at or below ``b``, and a replayed batch skips the months it
+    already committed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema, merge: Merge,
@@ -120,7 +92,7 @@ class MonthlySnapshotSink:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def run_to_completion(stream: DataFrame, sink: SnapshotSink, checkpoint: str) -> None:
+def run_to_completion(stream: DataFrame, sink: MonthlySnapshotSink, checkpoint: str) -> None:
     """Process everything available now, resuming from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(sink)
