@@ -17,6 +17,7 @@ from tripcast.sources.tables import read_csv, write_csv, write_table
 
 GBT_TREES = 100
 GBT_SEED = 42
+ROWS_PER_FIT_PARTITION = 50_000
 
 
 def _split_counts(split: DataFrame) -> dict:
@@ -36,13 +37,17 @@ def feature_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame, float]:
     """Fit the global model on the training rows of ``split`` and forecast recursively.
 
-    The feature matrix is spread over one partition per core and
-    checkpointed, so the many passes of the tree learner run in parallel and
-    read it from the checkpoint folder instead of recomputing it.
+    The feature matrix is checkpointed, so the many passes of the tree
+    learner read it from the checkpoint folder instead of recomputing it, and
+    spread over about one partition per ``ROWS_PER_FIT_PARTITION`` rows (at
+    most one per core): the learner runs one job per tree level, and on a
+    small matrix extra partitions only add scheduling work.
     """
     started = time.time()
-    parts = max(spark.sparkContext.defaultParallelism, 1)
-    matrix = features.lag_features(split, LAGS).repartition(parts).checkpoint()
+    matrix = features.lag_features(split, LAGS).checkpoint()
+    cores = max(spark.sparkContext.defaultParallelism, 1)
+    parts = min(cores, max(1, -(-matrix.count() // ROWS_PER_FIT_PARTITION)))
+    matrix = matrix.repartition(parts)
     model = boosting.fit_global(matrix, LAGS, n_trees=GBT_TREES, seed=GBT_SEED)
     ensemble = boosting.TreeEnsemble.from_model(spark, model, store_path(spark, "scratch"))
     tails = boosting.series_tails(split, HORIZON, max(LAGS))
