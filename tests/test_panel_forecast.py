@@ -128,3 +128,12 @@ def test_wape_hand_cases(spark):
 def test_panel_bounds_of_empty_panel(spark):
     r = panel.panel_bounds(panel_df(spark, [])).first()
     assert (r.n_series, r.n_hours, r.n_rows, r.first_ds) == (0, 0, 0, None)
+
+
+def test_panel_bounds_count_wall_clock_hours_across_daylight_saving(spark):
+    # the test session runs in a New York time zone; 2019-03-10 02:00 does not exist there
+    rows = [("a", dt.datetime(2019, 3, 9, 12), 1), ("a", dt.datetime(2019, 3, 11, 12), 1)]
+    r = panel.panel_bounds(panel_df(spark, rows)).first()
+    assert r.n_hours == 49
+    dense = panel.fill_gaps(panel_df(spark, rows))
+    assert dense.count() == 49

@@ -83,10 +83,9 @@ def panel_bounds(panel: DataFrame) -> DataFrame:
         F.max(DS).alias("last_ds"),
         F.count(F.lit(1)).alias("n_rows"),
     )
-    span = F.floor(
-        (F.unix_micros(F.col("last_ds").cast("timestamp")) - F.unix_micros(F.col("first_ds").cast("timestamp")))
-        / F.lit(3_600_000_000)
-    ) + 1
+    # Wall-clock hours between two timestamp_ntz values: no zone conversion,
+    # so a daylight-saving change inside the span neither adds nor drops one.
+    span = F.timestamp_diff("HOUR", F.col("first_ds"), F.col("last_ds")) + 1
     return agg.select(
         F.col("n_series").cast("bigint").alias("n_series"),
         "first_ds",
