@@ -70,3 +70,32 @@ def session_builder(app_name: str = "tripcast", master: str | None = None) -> Sp
         .config("spark.ui.enabled", "false")
     )
 
+
+
+_SHIPPED_APPS: set[str] = set()
+
+
+def python_workers_can_import(spark: SparkSession) -> None:
+    """In a local session, make sure Python workers can import ``tripcast``.
+
+    Local workers inherit the driver's start folder and ``PYTHONPATH`` but not
+    its ``sys.path``; when neither holds the package, it is zipped once per
+    application and added with ``addPyFile``.  On a cluster the package is
+    shipped with the job (``--py-files``) and nothing is done here.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED_APPS:
+        return
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    search = [os.getcwd()] + os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if any(p and os.path.abspath(p) == parent for p in search):
+        _SHIPPED_APPS.add(sc.applicationId)
+        return
+    import shutil
+
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="tripcast-lib-"), "tripcast"), "zip",
+        root_dir=parent, base_dir="tripcast",
+    )
+    sc.addPyFile(archive)
+    _SHIPPED_APPS.add(sc.applicationId)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.config import python_workers_can_import
 from tripcast.operators import causal, demand
 from tripcast.plans.common import CONTROL, CUTOVER, FEBRUARY, JANUARY, TREATED, output_dir, report
 from tripcast.plans.demand_jobs import build_daily_table
@@ -144,6 +145,7 @@ def intervention_roles(zones: DataFrame, interventions: DataFrame) -> DataFrame:
 
 def did_per_intervention(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """DiD estimate of every listed price change, each with its own groups and cutover."""
+    python_workers_can_import(spark)
     zones = read_zones(spark, catalog_dir)
     daily = demand.daily_demand(read_trips(spark, catalog_dir), zones, [JANUARY, FEBRUARY])
     interventions = read_interventions(spark, catalog_dir)

@@ -7,7 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.config import store_path
+from tripcast.config import python_workers_can_import, store_path
 from tripcast.operators import arima, boosting, features, metrics, naive, panel, pretrained
 from tripcast.plans.common import HORIZON, LAGS, SEASON, TOP_K, output_dir, report
 from tripcast.plans.demand_jobs import build_hourly_table
@@ -44,6 +44,7 @@ def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame,
     small matrix extra partitions only add scheduling work.
     """
     started = time.time()
+    python_workers_can_import(spark)
     matrix = features.lag_features(split, LAGS).checkpoint()
     cores = max(spark.sparkContext.defaultParallelism, 1)
     parts = min(cores, max(1, -(-matrix.count() // ROWS_PER_FIT_PARTITION)))
@@ -88,6 +89,7 @@ def arima_forecast(spark: SparkSession, split: DataFrame) -> DataFrame:
     Series are spread over an explicit number of partitions so that the
     CPU-heavy fits run in parallel instead of being coalesced into one task.
     """
+    python_workers_can_import(spark)
     train = split.where(~F.col("is_test")).select("unique_id", "ds", F.col("y").cast("double").alias("y"))
     parts = max(spark.sparkContext.defaultParallelism, 1)
     schema = "unique_id string, ds timestamp_ntz, auto_arima double, arima_spec string"
@@ -129,6 +131,7 @@ def baseline_forecast_run(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def pretrained_paths(spark: SparkSession, split: DataFrame, load_forecaster=pretrained.default_forecaster) -> DataFrame:
+    python_workers_can_import(spark)
     histories = pretrained.histories_from_split(split, HORIZON)
     return pretrained.sample_paths(histories, load_forecaster, HORIZON, n_samples=20)
 
