@@ -108,6 +108,23 @@ def test_month_merge_is_idempotent_and_order_free(spark, scratch):
         assert sorted(spark.read.parquet(path).select(*cols).collect()) == expected
 
 
+def test_month_merge_drops_cells_a_redelivery_lacks(spark, scratch):
+    df = trips_df(spark, sample_trips(spark))
+    cols = schemas.HOURLY_DEMAND.fieldNames()
+    path = os.path.join(scratch, "hourly-shrink")
+    for month in (JAN, FEB):
+        merge_month(spark, df.where(F.col("file_month") == F.lit(month)), month, path)
+    smaller = df.where((F.col("file_month") == F.lit(JAN)) & (F.col("pu_location_id") == 161))
+    merge_month(spark, smaller, JAN, path)
+    expected = demand.hourly_demand(smaller, [JAN]).unionByName(
+        demand.hourly_demand(df.where(F.col("file_month") == F.lit(FEB)), [FEB]))
+    assert sorted(spark.read.parquet(path).select(*cols).collect()) == sorted(expected.collect())
+    merge_month(spark, df.limit(0), JAN, path)
+    left = spark.read.parquet(path).select(*cols)
+    assert left.where(F.col("pickup_hour") < F.lit(T(2019, 2, 1))).count() == 0
+    assert left.count() == demand.hourly_demand(df.where(F.col("file_month") == F.lit(FEB)), [FEB]).count()
+
+
 def test_latest_store_merge_is_a_noop_the_second_time(spark, scratch):
     from tripcast.plans.delivery_jobs import merge_delivery
     from tripcast.sources.tables import SnapshotTable

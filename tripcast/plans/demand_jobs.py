@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.time import month_start
 from tripcast.operators import cleaning, demand
 from tripcast.plans.common import CONTROL, FEBRUARY, JANUARY, TREATED, first_rows, output_dir, report
 from tripcast.sources import read_trips, read_zones, schemas
@@ -146,12 +145,14 @@ def trip_file_ingest(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def merge_month(spark: SparkSession, trips: DataFrame, month, path: str) -> None:
     """Replace the stored hourly cells of ``month`` by the rollup of that delivery.
 
-    The stored table is partitioned by the pickup month, so a merge rewrites
-    exactly one partition and leaves every other month untouched; merging the
-    same delivery again writes the same partition.
+    The stored table is partitioned by the pickup month (``month=YYYY-MM-01``
+    folders). A merge overwrites exactly that month's folder, so cells of the
+    month the delivery lacks are gone afterwards (an empty delivery leaves the
+    month empty) and every other month is untouched; merging the same delivery
+    again writes the same folder.
     """
     hourly = demand.hourly_demand(trips, [month])
-    replace_partitions(hourly.withColumn("month", month_start("pickup_hour")), path, ["month"])
+    hourly.write.mode("overwrite").parquet(f"{path.rstrip('/')}/month={month.isoformat()}")
 
 
 def hourly_demand_month_merge(spark: SparkSession, catalog_dir: str) -> DataFrame:
