@@ -182,15 +182,18 @@ def _pruned(left: DataFrame, rule: Rule) -> Rule:
     return heads[best] if bad and bad >= PRECISION * (bad + good) else []
 
 
-def _judged(statistics: DataFrame, min_words: int, max_repeated: float) -> DataFrame:
+def _verdicts(docs: DataFrame, labels: DataFrame, min_words: int, max_repeated: float, id_col: str, text_col: str) -> DataFrame:
+    """Statistics, ``base_failed`` and ``kept`` per row, with its ``doc_id`` and ``text_hash``."""
+    work_dir(docs.sparkSession)
+    key = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    # Stored, since a filter on these columns would otherwise repeat their work.
+    statistics = text_statistics(docs, key, text_col).select("carried.*", "*").drop("carried").checkpoint()
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return with_features(statistics).withColumn("base_failed", failed)
-
-
-def _rules_for(judged: DataFrame, labels: DataFrame) -> list[Rule]:
-    """Learn from the documents that the base rules leave."""
+    judged = with_features(statistics).withColumn("base_failed", failed)
+    # Rules learn from the documents that the base rules leave.
     marks = labels.select(F.col("doc_id").alias("labelled_id"), (F.col("quality") == 1).alias("good"))
-    return learn_rules(judged.where("not base_failed").join(marks, judged.doc_id == marks.labelled_id))
+    rules = learn_rules(judged.where("not base_failed").join(marks, judged.doc_id == marks.labelled_id))
+    return judged.withColumn("kept", ~F.col("base_failed") & verdict(rules)).drop(*FEATURES)
 
 
 def judge_documents(
@@ -204,18 +207,14 @@ def judge_documents(
     those and for texts that a learned rule rejects.  Rows that repeat an id
     get a row each.  An empty table gives an empty result.
     """
-    work_dir(docs.sparkSession)
-    statistics = text_statistics(docs, F.col(id_col), text_col).withColumnRenamed("carried", "doc_id").checkpoint()
-    judged = _judged(statistics, min_words, max_repeated)
-    accepted = verdict(_rules_for(judged, labels))
-    return judged.withColumn("kept", ~F.col("base_failed") & accepted).drop(*FEATURES)
+    return _verdicts(docs, labels, min_words, max_repeated, id_col, text_col).drop("text_hash")
 
 
 def accepted_documents(
     docs: DataFrame, labels: DataFrame, min_words: int = 50, max_repeated: float = 0.5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged and without a shuffle."""
-    by_id = text_statistics(docs, F.col(id_col), text_col).withColumnRenamed("carried", "doc_id")
-    accepted = verdict(_rules_for(_judged(by_id, min_words, max_repeated), labels))
-    judged = _judged(text_statistics(docs, F.struct("*"), text_col), min_words, max_repeated)
-    return judged.where(~F.col("base_failed") & accepted).select("carried.*")
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
+    kept = _verdicts(docs, labels, min_words, max_repeated, id_col, text_col).where("kept").select("doc_id", "text_hash")
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash_of_text"))
+    same = packed.id.eqNullSafe(kept.doc_id) & (packed.hash_of_text == kept.text_hash)
+    return packed.join(kept, same, "left_semi").select("row.*")

@@ -8,7 +8,7 @@ are linked, and linked documents form one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +35,40 @@ def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     words, counts = lower_words(texts)
     shingles = np.where(counts >= shingle, counts - shingle + 1, np.minimum(counts, 1))
     total = int(shingles.sum())
-    result = np.zeros(len(texts), np.uint64)
     if not total:
-        return result.view(np.int64)
+        return np.zeros(len(texts), np.int64)
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py().encode()
     lengths = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(lengths + 1) - 1
     word_end, shingle_end = np.cumsum(counts), np.cumsum(shingles)
     first = np.arange(total) + np.repeat(word_end - counts - shingle_end + shingles, shingles)
     last = np.minimum(first + shingle, np.repeat(word_end, shingles)) - 1
-    digest = xxhash.xxh64_intdigest
-    spans = zip((ends - lengths)[first].tolist(), ends[last].tolist())
-    hashes = np.fromiter((digest(joined[a:b], SEED) for a, b in spans), np.uint64, total)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    some = shingles > 0
-    votes = np.add.reduceat(bits, (shingle_end - shingles)[some], axis=0, dtype=np.int64)
-    majority = 2 * votes > shingles[some, None]
-    result[some] = np.packbits(majority, axis=1, bitorder="little").view(np.uint64).ravel()
-    return result.view(np.int64)
+    spans = map(slice, (ends - lengths)[first].tolist(), ends[last].tolist())
+    digests = map(xxhash.xxh64_intdigest, map(joined.__getitem__, spans), repeat(SEED))
+    votes = bit_votes(np.fromiter(digests, np.uint64, total), shingles)
+    majority = 2 * votes > shingles[:, None]
+    return np.packbits(majority, axis=1, bitorder="little").view(np.int64).ravel()
+
+
+#: The eight bits of a byte, each as one byte of a 64-bit integer.
+SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def bit_votes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For consecutive groups of hashes, how many have each of the 64 bits.
+
+    Eight counters share one integer, so groups are added up in runs of at most
+    255 hashes, which no counter can overflow.
+    """
+    runs = -(-counts // 255)
+    within = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+    starts = np.repeat(np.cumsum(counts) - counts, runs) + 255 * within
+    columns = hashes.view(np.uint8).reshape(-1, 8).T
+    sums = np.column_stack([np.add.reduceat(SPREAD[column], starts) for column in columns]).view(np.uint8)
+    votes = np.zeros((len(counts), 64), np.int64)
+    some = counts > 0
+    votes[some] = np.add.reduceat(sums, (np.cumsum(runs) - runs)[some], axis=0, dtype=np.int64)
+    return votes
 
 
 def document_fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,7 +150,7 @@ def near_duplicate_groups(
     """
     work_dir(docs.sparkSession)
     prints = document_fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(fingerprint_links(distinct, radius).checkpoint())
     linked = distinct.join(roots, distinct.fingerprint == roots.node).select("fingerprint", "root", "first_id")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
