@@ -19,16 +19,16 @@ from tripcast.functions.time import ntz
 from tripcast.functions.values import nan_to_null
 from tripcast.sources.dimensions import bounded_broadcast
 
-CANONICAL_ID = r"^[1-9][0-9]{0,17}$"
+CANONICAL_ID = r"^(0|[1-9][0-9]*)\z"
 NOT_CANONICAL = "not_canonical_id"
 UNKNOWN_ZONE = "unknown_zone"
 KEY = ["model", "unique_id", "ds"]
 
 
 def canonical_zone(uid: str = "unique_id") -> Column:
-    """Zone number of a canonical id, null when the text is not canonical."""
+    """Zone number of a canonical id, null when the text is not canonical or too large."""
     c = F.col(uid)
-    return F.when(c.rlike(CANONICAL_ID), c.cast("bigint"))
+    return F.when(c.rlike(CANONICAL_ID), c.try_cast("bigint"))
 
 
 def with_validation(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def with_validation(rows: DataFrame, zones: DataFrame) -> DataFrame:
     tagged = rows.withColumn("_num", canonical_zone())
     joined = tagged.join(ids, tagged["_num"] == ids["_zone"], "left")
     reason = (
-        F.when(F.col("_num").isNull(), F.lit(NOT_CANONICAL))
+        F.when(~F.coalesce(F.col("unique_id").rlike(CANONICAL_ID), F.lit(False)), F.lit(NOT_CANONICAL))
         .when(F.col("_zone").isNull(), F.lit(UNKNOWN_ZONE))
     )
     return joined.withColumn("reason", reason).withColumn(

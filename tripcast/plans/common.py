@@ -41,9 +41,11 @@ def output_dir(spark: SparkSession, catalog_dir: str, name: str) -> str:
     """Stored output ``name`` of the jobs that read ``catalog_dir``.
 
     Outputs of different input folders are kept apart, so a stored table or a
-    stream's progress is never mixed with another data set's.
+    stream's progress is never mixed with another data set's.  A path with a
+    scheme (``s3a://...``) is taken as it is, from whatever folder a job starts.
     """
-    tag = format(zlib.crc32(os.path.abspath(catalog_dir).encode()), "08x")
+    place = catalog_dir if "://" in catalog_dir else os.path.abspath(catalog_dir)
+    tag = format(zlib.crc32(place.encode()), "08x")
     return store_path(spark, tag, name)
 
 

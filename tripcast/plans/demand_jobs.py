@@ -52,10 +52,9 @@ def validated_zones(zones: DataFrame) -> DataFrame:
         F.lit("zone lookup: location_id must be non-null and unique, offending id "),
         F.coalesce(F.col("location_id").cast("string"), F.lit("null")),
     )))
-    return checked.select(
-        F.coalesce(guard.cast("bigint"), F.col("location_id")).alias("location_id"),
-        "borough", "zone", "service_zone",
-    )
+    # In a filter, the check also runs for queries that read no column.
+    passed = checked.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
+    return passed.select("location_id", "borough", "zone", "service_zone")
 
 
 def zone_lookup_load(spark: SparkSession, catalog_dir: str) -> DataFrame:

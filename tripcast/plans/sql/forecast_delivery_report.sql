@@ -2,7 +2,7 @@
 WITH checked AS (
   SELECT r.*, z.location_id IS NOT NULL AS is_valid
   FROM forecast_runs r LEFT JOIN (SELECT DISTINCT location_id FROM zones) z
-    ON CASE WHEN regexp_full_match(r.unique_id, '[1-9][0-9]{0,17}') THEN TRY_CAST(r.unique_id AS BIGINT) END = z.location_id
+    ON CASE WHEN regexp_full_match(r.unique_id, '0|[1-9][0-9]*') THEN TRY_CAST(r.unique_id AS BIGINT) END = z.location_id
 ),
 distinct_valid AS (
   SELECT DISTINCT run_id, model, unique_id, ds, forecast, created_at FROM checked WHERE is_valid

@@ -2,7 +2,7 @@
 WITH valid AS (
   SELECT r.*, z.location_id AS zone_id FROM forecast_runs r
   JOIN (SELECT DISTINCT location_id FROM zones) z
-    ON CASE WHEN regexp_full_match(r.unique_id, '[1-9][0-9]{0,17}') THEN TRY_CAST(r.unique_id AS BIGINT) END = z.location_id
+    ON CASE WHEN regexp_full_match(r.unique_id, '0|[1-9][0-9]*') THEN TRY_CAST(r.unique_id AS BIGINT) END = z.location_id
 ),
 typed AS (
   SELECT DISTINCT run_id, model, unique_id, zone_id, ds,

@@ -7,7 +7,7 @@ WITH med AS (
 ),
 valid AS (
   SELECT m.* FROM med m JOIN (SELECT DISTINCT location_id FROM zones) z
-    ON CASE WHEN regexp_full_match(m.unique_id, '[1-9][0-9]{0,17}') THEN TRY_CAST(m.unique_id AS BIGINT) END = z.location_id
+    ON CASE WHEN regexp_full_match(m.unique_id, '0|[1-9][0-9]*') THEN TRY_CAST(m.unique_id AS BIGINT) END = z.location_id
 ),
 hourly AS (
   SELECT date_trunc('hour', tpep_pickup_datetime) AS pickup_hour, pu_location_id AS pickup_zone_id,

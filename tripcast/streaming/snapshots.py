@@ -104,10 +104,12 @@ def run_to_completion(stream: DataFrame, sink: MonthlySnapshotSink, checkpoint:
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files whose names match ``pattern`` as they arrive in ``folder``."""
+    """Stream Parquet files as they arrive in ``folder``.
+
+    ``pattern`` names files, or folders of part files as Spark writes a table.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{pattern}")
     )
