@@ -113,14 +113,22 @@ class Searcher:
     def __init__(self, items: list[Item], vocabulary: pa.Array, space: np.ndarray, cosine: float, overlap: float, partial: float):
         self.vocabulary, self.space = vocabulary, space
         self.cosine, self.overlap, self.partial = cosine, overlap, partial
+        self.least = min(overlap, partial)
         self.by_length: dict[int, list[Item]] = {}
         for item in items:
             cells = 2
             while cells * CELL < len(item.words):
                 cells *= 2
             self.by_length.setdefault(cells, []).append(item)
+        # For each item, which words of the vocabulary it has.
+        self.members = {cells: np.array([self._has(i.words) for i in own]) for cells, own in self.by_length.items()}
         self.queries = {cells: self._unit(np.array([self._vector(i.words) for i in own])) for cells, own in self.by_length.items()}
 
+    def _has(self, words: list[str]) -> np.ndarray:
+        row = np.zeros(len(self.vocabulary) + 1, bool)
+        row[pc.index_in(pa.array(words, pa.string()), self.vocabulary).to_numpy()] = True
+        return row
+
     def _vector(self, words: list[str]) -> np.ndarray:
         codes = pc.index_in(pa.array(words, pa.string()), self.vocabulary).drop_null().to_numpy()
         return self.space[codes].sum(axis=0)
@@ -150,8 +158,12 @@ class Searcher:
                 for cell, item in np.argwhere(close >= self.cosine).tolist():
                     text = int(owner[cell])
                     first = max(int(starts[cell]) - CELL, int(ends[text] - counts[text]))
-                    region = words[first : min(int(starts[cell]) + (size + 1) * CELL, int(ends[text]))].to_pylist()
-                    match = self._check(self.by_length[size][item], region)
+                    last = min(int(starts[cell]) + (size + 1) * CELL, int(ends[text]))
+                    own = self.by_length[size][item]
+                    # A common subsequence is no longer than the item's words found here.
+                    if np.count_nonzero(self.members[size][item][codes[first:last]]) < self.least * len(own.words):
+                        continue
+                    match = self._check(own, words[first:last].to_pylist())
                     if match:
                         match |= {"cosine": float(close[cell, item]), "first_word": first - int(ends[text] - counts[text])}
                         known = found[text].get(match["item_id"])
@@ -168,7 +180,7 @@ class Searcher:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.5, overlap: float = 0.8, partial: float = 0.6,
+    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.8, overlap: float = 0.8, partial: float = 0.6,
     id_col: str = "doc_id", text_col: str = "text", answer_col: str | None = None,
 ) -> DataFrame:
     """Return one row per document and benchmark item found in it.
