@@ -14,6 +14,7 @@ own texts can visit.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isnan
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class Block:
         tokens[inside] = ranks[coded.indices.to_numpy(zero_copy_only=False)]
         before = np.concatenate([ranks[-1:], tokens[:-1]])
         pair_keys, pairs = np.unique(_pair_key(word_keys[before], word_keys[tokens]), return_inverse=True)
-        return cls(tokens, ends, pairs, word_keys, pair_keys)
+        return cls(tokens.astype(np.int32), ends, pairs.astype(np.int32), word_keys, pair_keys)
 
     def counts(self, train: np.ndarray) -> Parts:
         """How often each word and each pair occurs in the training texts."""
@@ -92,7 +93,11 @@ def _totals(keys: list[bytes], counts: list[bytes]) -> tuple[list[bytes], np.nda
 
 
 class Automaton:
-    """The part of the model that one block's texts can visit."""
+    """The part of the model that one block's texts can visit.
+
+    An arc has the number of its pair in the block, so that arcs fit a flat
+    array; pairs that training lacks have no arc (``nan``).
+    """
 
     def __init__(self, block: Block, word_counts: np.ndarray, pair_counts: np.ndarray, tokens: int, kinds: int):
         share = (word_counts + 0.5) / (tokens + 0.5 * (kinds + 1))
@@ -100,20 +105,18 @@ class Automaton:
         self.failure = np.log10(PRIOR / (word_counts + PRIOR)).tolist()
         self.base = self.root.tolist()
         self.start = int(np.searchsorted(block.word_keys, np.uint64(END)))
-        self.size = len(block.word_keys)
         seen = np.flatnonzero(pair_counts)
         _, first = np.unique(block.pairs, return_index=True)
         word = block.tokens[first[seen]]
         before = np.where(first[seen] > 0, block.tokens[first[seen] - 1], self.start)
-        arcs = (pair_counts[seen] + PRIOR * share[word]) / (word_counts[before] + PRIOR)
-        self.arcs = dict(zip((before * self.size + word).tolist(), np.log10(arcs).tolist()))
+        self.arcs = np.full(len(pair_counts), np.nan)
+        self.arcs[seen] = np.log10((pair_counts[seen] + PRIOR * share[word]) / (word_counts[before] + PRIOR))
 
-    def score(self, tokens: list[int]) -> float:
+    def score(self, tokens: np.ndarray, pairs: np.ndarray) -> float:
         """Log probability of a text: follow arcs, or fail to the root and go on from there."""
         total, state = 0.0, self.start
-        for token in tokens:
-            step = self.arcs.get(state * self.size + token)
-            total += self.failure[state] + self.base[token] if step is None else step
+        for token, arc in zip(tokens.tolist(), self.arcs[pairs].tolist()):
+            total += self.failure[state] + self.base[token] if isnan(arc) else arc
             state = token
         return total
 
@@ -161,7 +164,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         tokens, kinds = (sum(answers[c].to_pylist()) for c in ("tokens", "kinds"))
         model = Automaton(block, words, pairs, tokens, kinds)
         starts = np.concatenate([[0], block.ends[:-1]])
-        scores = [model.score(block.tokens[a:b].tolist()) for a, b in zip(starts.tolist(), block.ends.tolist())]
+        scores = [model.score(block.tokens[a:b], block.pairs[a:b]) for a, b in zip(starts.tolist(), block.ends.tolist())]
         summed = lambda values: np.add.reduceat(values[block.tokens], starts)
         return pa.table([texts["doc_id"], texts["held_out"], pa.array(block.ends - starts, pa.int64()),
                          pa.array(summed((words > 0).astype(np.int64))), pa.array([tokens] * len(scores), pa.int64()),
