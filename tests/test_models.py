@@ -94,6 +94,16 @@ def test_degenerate_series_give_finite_forecasts(series):
     assert len(fc) == 24 and np.all(np.isfinite(fc)) and spec
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_auto_arima_does_not_depend_on_the_unit(seed):
+    k = np.arange(24 * 20)
+    y = np.random.default_rng(seed).poisson(20 + 10 * np.sin(2 * np.pi * k / 24)).astype(float)
+    fc, spec = arima.auto_arima(y, 48, 24)
+    scaled, scaled_spec = arima.auto_arima(y * 1000, 48, 24)
+    assert scaled_spec == spec
+    assert scaled == pytest.approx(fc * 1000, rel=1e-6)
+
+
 def test_auto_arima_tracks_a_daily_cycle():
     k = np.arange(24 * 30)
     y = 10 + 5 * np.sin(2 * np.pi * k / 24)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import trip, trips_df
 from tripcast.operators import demand, deliveries
-from tripcast.plans.demand_jobs import ingest_deliveries, merge_month
+from tripcast.plans.demand_jobs import build_hourly_table, ingest_deliveries, merge_month
 from tripcast.sources import schemas
 from tripcast.streaming import demand_stream, forecast_stream
 from tripcast.streaming.snapshots import file_stream
@@ -53,6 +53,13 @@ def test_hourly_stream_equals_batch_for_any_batching_and_resumes(spark, scratch)
         assert again == expected
 
 
+def test_a_held_result_survives_a_rebuild_of_its_table(spark, scratch):
+    trips_df(spark, sample_trips(spark)).write.parquet(os.path.join(scratch, "trips.parquet"))
+    held = build_hourly_table(spark, scratch)
+    rebuilt = build_hourly_table(spark, scratch)
+    assert sorted(held.collect()) == sorted(rebuilt.collect()) != []
+
+
 def test_daily_stream_equals_batch(spark, scratch):
     rows = sample_trips(spark)
     zones = spark.createDataFrame([(161, "Manhattan", "a", "x"), (48, "Brooklyn", "b", "x"), (7, "Queens", "c", "x")], schemas.ZONES)

@@ -10,7 +10,8 @@ procedure of Hyndman and Khandakar (2008) with a faster estimator:
 * non-seasonal differencing ``d`` (up to 2) while the KPSS level-stationarity
   statistic exceeds its 5% critical value 0.463;
 * a stepwise search over ``p, q <= 3`` and ``P, Q <= 1`` (with or without a
-  drift after one difference) by AICc, where every candidate is estimated by
+  drift after one difference) by AICc over the same rows of the standardised
+  series, so the unit of the data has no say; every candidate is estimated by
   the two-stage Hannan-Rissanen regression: a long autoregression supplies
   the innovations, then one least-squares fit gives the AR and MA
   coefficients (seasonal terms additive); non-stationary or non-invertible
@@ -83,7 +84,8 @@ class _Fit:
         self.sigma2, self.aicc, self.resid, self.x, self.const = sigma2, aicc, resid, x, const
 
 
-def _hannan_rissanen(x: np.ndarray, order, m: int, innov: np.ndarray, const: bool):
+def _hannan_rissanen(x: np.ndarray, order, m: int, innov: np.ndarray, const: bool, first: int = 0):
+    """Fit one candidate on the rows from ``first`` on; None when it can't be used."""
     p, q, P, Q = order
     cols, names = [], []
     for i in range(1, p + 1):
@@ -98,13 +100,14 @@ def _hannan_rissanen(x: np.ndarray, order, m: int, innov: np.ndarray, const: boo
         cols.append(np.ones(len(x))); names.append(("c", 0))
     if not cols:
         resid = x - (x.mean() if const else 0.0)
-        k = 1
-        sigma2 = float(np.mean(resid ** 2))
-        n = len(x)
+        k = 1 + const
+        sigma2 = float(np.mean(resid[first:] ** 2))
+        n = len(x) - first
         aicc = n * np.log(max(sigma2, 1e-12)) + 2 * k + 2 * k * (k + 1) / max(n - k - 1, 1)
         return _Fit(order, np.array([]), [], sigma2, aicc, resid, x, const)
     design = np.column_stack(cols)
     ok = ~np.isnan(design).any(axis=1) & ~np.isnan(x)
+    ok[:first] = False
     n = int(ok.sum())
     k = design.shape[1] + 1
     if n <= k + 1:
@@ -190,16 +193,19 @@ def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
         fc = np.full(h, x[-1] if len(x) else 0.0) if d + D == 0 else np.zeros(h)
         spec = f"ARIMA(0,{d},0)(0,{D},0)[{m}] constant"
     else:
+        unit = np.std(x)
+        x = x / unit
         long_order = min(len(x) // 3, (m + 3) if seasonal else 10)
         ar_long = _hannan_rissanen(x, (max(long_order, 1), 0, 0, 0), m, np.zeros(len(x)), True)
         innov = ar_long.resid if ar_long is not None else np.zeros(len(x))
         innov = np.nan_to_num(innov)
         start = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)] if seasonal else [(2, 2, 0, 0), (0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
+        first = max(3, m) if seasonal else min(3, len(x) // 2)
         tried: dict = {}
 
         def attempt(order, const):
             if (order, const) not in tried:
-                tried[(order, const)] = _hannan_rissanen(x, order, m, innov, const)
+                tried[(order, const)] = _hannan_rissanen(x, order, m, innov, const, first)
             return tried[(order, const)]
 
         fits = [f for f in (attempt(o, c) for o in start for c in const_options) if f is not None]
@@ -207,14 +213,14 @@ def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
             return _fallback(y, h, m)
         best = min(fits, key=lambda f: f.aicc)
         improved = True
-        while improved and len(tried) < 80:
+        while improved:
             improved = False
             for cand in _neighbours(best.order, seasonal):
                 for c in const_options:
                     f = attempt(cand, c)
                     if f is not None and f.aicc < best.aicc:
                         best, improved = f, True
-        fc = _forecast_fit(best, innov, h)
+        fc = _forecast_fit(best, innov, h) * unit
         p, q, P, Q = best.order
         spec = f"ARIMA({p},{d},{q})({P},{D},{Q})[{m}]" + (" with constant" if best.const else "")
     for level in reversed(levels[:-1]):
@@ -224,8 +230,7 @@ def auto_arima(y: np.ndarray, h: int, m: int) -> tuple[np.ndarray, str]:
         for k in range(h):
             out[k] = fc[k] + (y[n - m + k] if k < m else out[k - m])
         fc = out
-    scale = np.max(np.abs(y)) + 1.0
-    if not np.all(np.isfinite(fc)) or np.max(np.abs(fc)) > 100 * scale:
+    if not np.all(np.isfinite(fc)):
         return _fallback(y, h, m)
     return fc, spec
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import cleaning, demand
 from tripcast.plans.common import CONTROL, FEBRUARY, JANUARY, TREATED, first_rows, output_dir, report
 from tripcast.sources import read_trips, read_zones, schemas
-from tripcast.sources.tables import replace_partitions, write_table
+from tripcast.sources.tables import SnapshotTable, replace_partitions, write_table
 
 
 def clean_trips(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -69,9 +69,8 @@ def hourly_table_path(spark: SparkSession, catalog_dir: str) -> str:
 def build_hourly_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Roll the January delivery up to hourly zone demand and store the table."""
     hourly = demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY])
-    path = hourly_table_path(spark, catalog_dir)
-    write_table(hourly.sortWithinPartitions("pickup_hour", "pickup_zone_id"), path)
-    return spark.read.schema(schemas.HOURLY_DEMAND).parquet(path)
+    store = SnapshotTable(spark, hourly_table_path(spark, catalog_dir), schemas.HOURLY_DEMAND)
+    return store.replace(hourly.sortWithinPartitions("pickup_hour", "pickup_zone_id"))
 
 
 def hourly_zone_demand_build(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -105,9 +104,8 @@ def build_daily_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
         read_trips(spark, catalog_dir), read_zones(spark, catalog_dir),
         [JANUARY, FEBRUARY], [TREATED, CONTROL],
     )
-    path = daily_table_path(spark, catalog_dir)
-    write_table(daily.coalesce(1).sortWithinPartitions("ride_date", "borough"), path)
-    return spark.read.schema(schemas.DAILY_DEMAND).parquet(path)
+    store = SnapshotTable(spark, daily_table_path(spark, catalog_dir), schemas.DAILY_DEMAND)
+    return store.replace(daily.coalesce(1).sortWithinPartitions("ride_date", "borough"))
 
 
 def daily_borough_demand_build(spark: SparkSession, catalog_dir: str) -> DataFrame:

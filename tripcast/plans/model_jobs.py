@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +117,9 @@ def baseline_forecast_run(spark: SparkSession, catalog_dir: str) -> DataFrame:
     split = panel.split_frame(top_panel(hourly, TOP_K), HORIZON)
     counts = _split_counts(split)
     sn = naive.seasonal_naive(split, HORIZON, SEASON).select("unique_id", "ds", "seasonal_naive")
-    ar = arima_forecast(spark, split).select("unique_id", "ds", "auto_arima")
-    both = sn.join(ar, ["unique_id", "ds"], "full")
+    ar = arima_forecast(spark, split).checkpoint()
+    fallbacks = ar.where(F.col("arima_spec").startswith("fallback")).select("unique_id").distinct().count()
+    both = sn.join(ar.drop("arima_spec"), ["unique_id", "ds"], "full")
     results = metrics.attach_actuals(both, split.where(F.col("is_test")))
     path = output_dir(spark, catalog_dir, "baseline_forecasts_csv")
     write_csv(results.select(*schemas.BASELINE_RESULTS.fieldNames()), path)
@@ -126,7 +128,8 @@ def baseline_forecast_run(spark: SparkSession, catalog_dir: str) -> DataFrame:
         m: stored.agg(*metrics.wape_columns(forecast=m)).first()["wape"]
         for m in ("seasonal_naive", "auto_arima")
     }
-    report("baseline_forecast_run", train_rows=counts.get("train"), test_rows=counts.get("test"), **scores)
+    report("baseline_forecast_run", train_rows=counts.get("train"), test_rows=counts.get("test"),
+           arima_fallbacks=fallbacks, **scores)
     return stored
 
 
@@ -136,16 +139,23 @@ def pretrained_paths(spark: SparkSession, split: DataFrame, load_forecaster=pret
     return pretrained.sample_paths(histories, load_forecaster, HORIZON, n_samples=20)
 
 
-def pretrained_sample_paths(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Sample paths of the next 168 hours for each top zone from a pretrained forecaster."""
+def pretrained_sample_paths(
+    spark: SparkSession, catalog_dir: str, load_forecaster: Callable[[], Callable] = pretrained.default_forecaster
+) -> DataFrame:
+    """Sample paths of the next 168 hours for each top zone from a pretrained forecaster.
+
+    ``load_forecaster`` loads the caller's model on the executors.
+    """
     split = dense_split(hourly_rollup(spark, catalog_dir))
-    return pretrained_paths(spark, split)
+    return pretrained_paths(spark, split, load_forecaster)
 
 
-def pretrained_forecast_run(spark: SparkSession, catalog_dir: str) -> DataFrame:
+def pretrained_forecast_run(
+    spark: SparkSession, catalog_dir: str, load_forecaster: Callable[[], Callable] = pretrained.default_forecaster
+) -> DataFrame:
     """Pretrained-model run: path medians merged with the seasonal baseline, scored and saved."""
     split = dense_split(build_hourly_table(spark, catalog_dir))
-    medians = pretrained.path_quantile(pretrained_paths(spark, split), 0.5)
+    medians = pretrained.path_quantile(pretrained_paths(spark, split, load_forecaster), 0.5)
     sn = naive.seasonal_naive(split, HORIZON, SEASON).select("unique_id", "ds", "seasonal_naive")
     merged = metrics.attach_actuals(sn.join(medians, ["unique_id", "ds"], "left"), split.where(F.col("is_test")))
     path = output_dir(spark, catalog_dir, "pretrained_forecasts_csv")

@@ -124,6 +124,15 @@ class SnapshotTable:
             os.path.join(self.path, f"v={version}")
         )
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the next snapshot and read it back.
+
+        Earlier snapshots stay, so results that still read one keep working.
+        """
+        version = (self.current_version() or 0) + 1
+        self.commit(df, version)
+        return self.read(version)
+
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as snapshot ``version`` (overwriting an uncommitted attempt)."""
         write_table(df.select(*[f.name for f in self.schema.fields]),
