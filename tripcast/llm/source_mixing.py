@@ -21,6 +21,8 @@ from tripcast.llm.text import WORD
 TOLERANCE = 1e-6
 #: Steps in which rounding is corrected; a step moves about 1 / 4096 of a source.
 ROUNDING_STEPS = 4096
+#: Figures of up to so many sources are sent to every executor; beyond, they are joined by shuffle.
+BROADCAST_SOURCES = 100_000
 
 
 def capped_targets(sizes: Sequence[float], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -42,6 +44,15 @@ def capped_targets(sizes: Sequence[float], weights: Sequence[float], total: floa
     return targets
 
 
+def _per_source(rows: DataFrame, sources: int) -> DataFrame:
+    """A table of one row per source, joined without moving documents where it is small.
+
+    A source may hold a third of all documents, which a shuffle by source would
+    put into one task.
+    """
+    return F.broadcast(rows) if sources <= BROADCAST_SOURCES else rows
+
+
 def _rate(most: float) -> Column:
     """Copies to expect of a document, from its source's ``tilt`` and ``mean_size``."""
     tilted = F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean_size"), F.lit(math.log(most))))
@@ -67,7 +78,7 @@ def _balance(cells: DataFrame, sources: list[dict], most: float) -> None:
         )
         taken = F.col("documents") * F.col("size") * _rate(most)
         slope = F.when(_rate(most) < most, taken * F.col("size") / F.col("mean_size")).otherwise(0.0)
-        sums = cells.join(tilts, "number").groupBy("number").agg(F.sum(taken).alias("taken"), F.sum(slope).alias("slope"))
+        sums = cells.join(_per_source(tilts, len(sources)), "number").groupBy("number").agg(F.sum(taken).alias("taken"), F.sum(slope).alias("slope"))
         found = {r.number: r for r in sums.collect()}
         for s in open_sources:
             taken_now, slope_now = found[s["number"]].taken, found[s["number"]].slope
@@ -127,7 +138,7 @@ def mix_sources(
     ]
     kind = sized.schema["source"].dataType.simpleString()
     names = spark.createDataFrame([(s["source"], s["number"]) for s in sources], f"name {kind}, number int")
-    numbered = sized.join(names, sized.source.eqNullSafe(names.name)).drop("name")
+    numbered = sized.join(_per_source(names, len(sources)), sized.source.eqNullSafe(names.name)).drop("name")
     cells = numbered.groupBy("number", "size").agg(F.count("*").alias("documents")).checkpoint()
     _balance(cells, sources, most)
 
@@ -137,17 +148,17 @@ def mix_sources(
     )
     # A document's own fixed fraction decides which way its rate is rounded.
     fraction = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 30)) / float(1 << 30)
-    rated = numbered.join(plan, "number").withColumn("level", F.when(F.col("size") == 0, 1.0).otherwise(_rate(most) + fraction))
+    rated = numbered.join(_per_source(plan, len(sources)), "number").withColumn("level", F.when(F.col("size") == 0, 1.0).otherwise(_rate(most) + fraction))
     rounded = rated.withColumn("copies", F.floor("level")).withColumn("rest", F.col("level") - F.floor("level"))
-    return _corrected(rounded, most).select(
+    return _corrected(rounded, most, len(sources)).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
-def _corrected(rounded: DataFrame, most: int) -> DataFrame:
+def _corrected(rounded: DataFrame, most: int, sources: int) -> DataFrame:
     """Move the documents nearest to their next step until each source meets its target."""
     missing = rounded.groupBy("number").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
-    rounded = rounded.join(missing, "number")
+    rounded = rounded.join(_per_source(missing, sources), "number")
     up = F.col("missing") > 0
     movable = (F.col("size") > 0) & F.when(up, F.col("copies") < most).otherwise(F.col("copies") > 0)
     distance = F.when(up, 1 - F.col("rest")).otherwise(F.col("rest"))
@@ -165,7 +176,7 @@ def _corrected(rounded: DataFrame, most: int) -> DataFrame:
     )
     moved = F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False))
     change = F.when(moved, F.when(up, 1).otherwise(-1)).otherwise(0)
-    return rounded.join(best, "number", "left").withColumn("copies", (F.col("copies") + change).cast("long"))
+    return rounded.join(_per_source(best, sources), "number", "left").withColumn("copies", (F.col("copies") + change).cast("long"))
 
 
 def cycle_weights(*weights: float) -> Callable[[list], list[float]]:
