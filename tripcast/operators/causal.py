@@ -103,16 +103,50 @@ def fit_cells(cells: pd.DataFrame, level: float = 0.95) -> pd.DataFrame:
         s2 * (inv[(0, 1)] + inv[(0, 0)]),
         s2 * sum(inv.values()),
     ]
-    q = t_quantile(0.5 + level / 2.0, dof)
-    rows = []
-    for term, est, var in zip(TERMS, estimates, variances):
-        se = math.sqrt(var)
-        t = est / se if se > 0 else (math.copysign(math.inf, est) if est else math.nan)
-        rows.append(
-            dict(term=term, estimate=est, std_err=se, t=t, p=t_two_sided_p(t, dof),
-                 ci_low=est - q * se, ci_high=est + q * se, n_obs=n_obs)
-        )
-    return pd.DataFrame(rows)
+    return pd.DataFrame([
+        dict(term=term, **_inference(est, var, dof, level), n_obs=n_obs)
+        for term, est, var in zip(TERMS, estimates, variances)
+    ])
+
+
+def _inference(estimate: float, variance: float, dof: int, level: float) -> dict:
+    """Standard error, t, p and interval of one coefficient."""
+    se, q = math.sqrt(variance), t_quantile(0.5 + level / 2.0, dof)
+    t = estimate / se if se > 0 else (math.copysign(math.inf, estimate) if estimate else math.nan)
+    return dict(estimate=estimate, std_err=se, t=t, p=t_two_sided_p(t, dof),
+                ci_low=estimate - q * se, ci_high=estimate + q * se)
+
+
+def event_weeks(design: DataFrame, cutover: dt.date, day: str = "ride_date") -> DataFrame:
+    """Size, mean and variance of the outcome per week from the cutover and group."""
+    week = F.floor(F.datediff(F.col(day), F.lit(cutover)) / 7).cast("int")
+    return design.groupBy(week.alias("week"), TREATED).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(OUTCOME).alias("mean"), F.var_pop(OUTCOME).alias("var")
+    )
+
+
+def fit_event_study(cells: pd.DataFrame, level: float = 0.95) -> pd.DataFrame:
+    """Treated less control in every week, relative to the week before the cutover.
+
+    ``cells`` come from :func:`event_weeks`.  With an indicator per week and
+    group the regression is saturated, so cell means give its coefficients.
+    Weeks that lack a group are left out.
+    """
+    both = cells[cells.groupby("week")["n"].transform("size") == 2]
+    n_obs, n_weeks = int(both["n"].sum()), both["week"].nunique()
+    dof = n_obs - 2 * n_weeks
+    if -1 not in set(both["week"]):
+        raise DesignError("event study needs treated and control days in the week before the cutover")
+    if dof <= 0:
+        raise DesignError(f"event study needs more than {2 * n_weeks} observations for {n_weeks} weeks, got {n_obs}")
+    s2 = float((both["var"] * both["n"]).sum()) / dof
+    mean = both.pivot(index="week", columns=TREATED, values="mean")
+    gap = mean[1] - mean[0]
+    spread = (1.0 / both["n"]).groupby(both["week"]).sum()
+    return pd.DataFrame([
+        dict(week=int(week), **_inference(float(gap[week] - gap[-1]), s2 * float(spread[week] + spread[-1]), dof, level))
+        for week in gap.index if week != -1
+    ], columns=["week", "estimate", "std_err", "t", "p", "ci_low", "ci_high"])
 
 
 def effect_pct(estimate: float) -> float:

@@ -54,6 +54,20 @@ def zone_day_partials(trips: DataFrame, months: list[dt.date]) -> DataFrame:
     )
 
 
+def borough_day_sums(
+    trips: DataFrame, zones: DataFrame, months: list[dt.date], boroughs: list[str] | None = None
+) -> DataFrame:
+    """Trips (``total_trips``) and exact fare sum in millionths (``fare_sum``) per day and borough."""
+    lookup = zones.select(F.col("location_id").alias("zone_id"), "borough")
+    if boroughs is not None:
+        lookup = lookup.where(F.col("borough").isin(boroughs))
+    partials = zone_day_partials(trips, months)
+    joined = partials.join(bounded_broadcast(lookup), "zone_id", "inner")
+    return joined.groupBy("ride_date", "borough").agg(
+        F.sum("n").alias("total_trips"), F.sum("fare_sum").alias("fare_sum")
+    )
+
+
 def daily_demand(
     trips: DataFrame,
     zones: DataFrame,
@@ -65,14 +79,9 @@ def daily_demand(
     Trips whose zone is not in the lookup drop.  Boroughs compare exactly as
     stored; zones without a borough form one null group when no filter is set.
     """
-    lookup = zones.select(F.col("location_id").alias("zone_id"), "borough")
-    if boroughs is not None:
-        lookup = lookup.where(F.col("borough").isin(boroughs))
-    partials = zone_day_partials(trips, months)
-    joined = partials.join(bounded_broadcast(lookup), "zone_id", "inner")
-    return joined.groupBy("ride_date", "borough").agg(
-        F.sum("n").alias("total_trips"),
-        rounded_ratio(F.sum("fare_sum"), F.sum("n")).alias("avg_fare"),
+    return borough_day_sums(trips, zones, months, boroughs).select(
+        "ride_date", "borough", "total_trips",
+        rounded_ratio(F.col("fare_sum"), F.col("total_trips")).alias("avg_fare"),
     )
 
 

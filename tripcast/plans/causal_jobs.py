@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripcast.config import python_workers_can_import
+from tripcast.config import python_workers_can_import, work_dir
+from tripcast.functions.values import nan_to_null
 from tripcast.operators import causal, demand
 from tripcast.plans.common import CONTROL, CUTOVER, FEBRUARY, JANUARY, TREATED, output_dir, report
 from tripcast.plans.demand_jobs import build_daily_table
@@ -145,10 +146,14 @@ def intervention_roles(zones: DataFrame, interventions: DataFrame) -> DataFrame:
 
 def did_per_intervention(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """DiD estimate of every listed price change, each with its own groups and cutover."""
-    python_workers_can_import(spark)
     zones = read_zones(spark, catalog_dir)
     daily = demand.daily_demand(read_trips(spark, catalog_dir), zones, [JANUARY, FEBRUARY])
-    interventions = read_interventions(spark, catalog_dir)
+    return intervention_effects(spark, daily, zones, read_interventions(spark, catalog_dir))
+
+
+def intervention_effects(spark: SparkSession, daily: DataFrame, zones: DataFrame, interventions: DataFrame) -> DataFrame:
+    """One row per intervention, estimated on the daily trips of its boroughs."""
+    python_workers_can_import(spark)
     roles = intervention_roles(zones, interventions)
     rows = daily.join(roles, "borough", "inner")
     design_rows = rows.select(
@@ -165,3 +170,40 @@ def did_per_intervention(spark: SparkSession, catalog_dir: str) -> DataFrame:
         F.coalesce(F.col("status"), F.lit("invalid")).alias("status"),
         "estimate", "std_err", "p", "effect_pct",
     )
+
+
+def did_event_study(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Effect of the surcharge week by week, to check that demand moved alike before it.
+
+    Two rows per calendar week reach the driver.
+    """
+    table = causal.fit_event_study(causal.event_weeks(design(spark, catalog_dir), CUTOVER).toPandas())
+    return spark.createDataFrame(
+        table.drop(columns="t"),
+        "week int, estimate double, std_err double, p double, ci_low double, ci_high double",
+    )
+
+
+def surcharge_elasticity(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Percent change in trips per percent change in price, for every listed price change.
+
+    The price before a change is the mean fare of the treated borough's trips
+    up to the day before it.
+    """
+    work_dir(spark)
+    zones, interventions = read_zones(spark, catalog_dir), read_interventions(spark, catalog_dir)
+    daily = demand.borough_day_sums(read_trips(spark, catalog_dir), zones, [JANUARY, FEBRUARY]).checkpoint()
+    effects = intervention_effects(spark, daily, zones, interventions).select("intervention_id", "status", "effect_pct")
+    treated = interventions.select(
+        "intervention_id", F.col("treated_borough").alias("borough"), "effective_date")
+    fares = (
+        daily.join(treated, "borough").where(F.col("ride_date") < F.col("effective_date"))
+        .groupBy("intervention_id")
+        .agg((F.sum("fare_sum") / F.sum("total_trips") / 1e6).alias("mean_fare_before"))
+    )
+    surcharges = interventions.select("intervention_id", nan_to_null("surcharge_amount").alias("surcharge"))
+    priced = surcharges.join(effects, "intervention_id").join(fares, "intervention_id", "left").withColumn(
+        "price_change_pct", 100 * F.col("surcharge") / F.col("mean_fare_before"))
+    elasticity = F.when(F.col("price_change_pct") != 0, F.col("effect_pct") / F.col("price_change_pct"))
+    return priced.select(
+        "intervention_id", "status", "effect_pct", "mean_fare_before", "price_change_pct", elasticity.alias("elasticity"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.config import python_workers_can_import, store_path
-from tripcast.operators import arima, boosting, features, metrics, naive, panel, pretrained
+from tripcast.functions.values import nan_to_null
+from tripcast.operators import arima, boosting, deliveries, features, metrics, naive, panel, pretrained
 from tripcast.plans.common import HORIZON, LAGS, SEASON, TOP_K, output_dir, report
 from tripcast.plans.demand_jobs import build_hourly_table
 from tripcast.plans.forecast_jobs import dense_top_panel, hourly_rollup, top_panel
@@ -35,8 +37,8 @@ def feature_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return features.lag_features(split, LAGS)
 
 
-def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame, float]:
-    """Fit the global model on the training rows of ``split`` and forecast recursively.
+def fit_boosted(spark: SparkSession, split: DataFrame) -> GBTRegressionModel:
+    """Fit the global model on the training rows of ``split``.
 
     The feature matrix is checkpointed, so the many passes of the tree
     learner read it from the checkpoint folder instead of recomputing it, and
@@ -44,13 +46,18 @@ def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame,
     most one per core): the learner runs one job per tree level, and on a
     small matrix extra partitions only add scheduling work.
     """
-    started = time.time()
-    python_workers_can_import(spark)
     matrix = features.lag_features(split, LAGS).checkpoint()
     cores = max(spark.sparkContext.defaultParallelism, 1)
     parts = min(cores, max(1, -(-matrix.count() // ROWS_PER_FIT_PARTITION)))
     matrix = matrix.repartition(parts)
-    model = boosting.fit_global(matrix, LAGS, n_trees=GBT_TREES, seed=GBT_SEED)
+    return boosting.fit_global(matrix, LAGS, n_trees=GBT_TREES, seed=GBT_SEED)
+
+
+def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame, float]:
+    """Recursive forecasts of the fitted global model, and the seconds it took."""
+    started = time.time()
+    python_workers_can_import(spark)
+    model = fit_boosted(spark, split)
     ensemble = boosting.TreeEnsemble.from_model(spark, model, store_path(spark, "scratch"))
     tails = boosting.series_tails(split, HORIZON, max(LAGS))
     forecast = boosting.recursive_forecast(spark, ensemble, tails, HORIZON, LAGS)
@@ -168,3 +175,54 @@ def pretrained_forecast_run(
               for m in ("seasonal_naive", "pretrained_median")}
     report("pretrained_forecast_run", **scores)
     return stored
+
+
+def gbt_feature_importance(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Share of each lag and calendar field in what the boosted trees learned."""
+    model = fit_boosted(spark, dense_split(hourly_rollup(spark, catalog_dir)))
+    shares = zip(features.feature_names(LAGS), model.featureImportances.toArray().tolist())
+    ranked = sorted(shares, key=lambda s: (-s[1], s[0]))
+    return spark.createDataFrame(
+        [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)], "feature string, importance double, rank int"
+    )
+
+
+def model_comparison_run(
+    spark: SparkSession, catalog_dir: str, load_forecaster: Callable[[], Callable] = pretrained.default_forecaster
+) -> DataFrame:
+    """Forecast the top zones' test week with all four models, side by side with the actuals.
+
+    All models learn from the same training rows.  The merged table is also
+    written as CSV; the returned rows stay readable when a later run replaces it.
+    """
+    split = dense_split(build_hourly_table(spark, catalog_dir)).checkpoint()
+    counts = _split_counts(split)
+    keys = ["unique_id", "ds"]
+    boosted, _ = boosted_forecast(spark, split)
+    merged = (
+        naive.seasonal_naive(split, HORIZON, SEASON).select(*keys, "seasonal_naive")
+        .join(arima_forecast(spark, split).drop("arima_spec"), keys, "left")
+        .join(boosted, keys, "left")
+        .join(pretrained.path_quantile(pretrained_paths(spark, split, load_forecaster), 0.5), keys, "left")
+    )
+    forecasts = merged.select(*keys, *(nan_to_null(m).alias(m) for m in schemas.MODEL_COLUMNS))
+    results = metrics.attach_actuals(forecasts, split.where("is_test")).checkpoint()
+    write_csv(results, output_dir(spark, catalog_dir, "model_comparison_csv"))
+    scores = {r["model"]: r["wape"] for r in model_scores(results).collect()}
+    report("model_comparison_run", train_rows=counts.get("train"), test_rows=counts.get("test"), **scores)
+    return results
+
+
+def model_scores(merged: DataFrame) -> DataFrame:
+    """WAPE of each model column of a merged forecast table, one row per model."""
+    return metrics.wape(merged.unpivot(["unique_id", "ds", "y"], schemas.MODEL_COLUMNS, "model", "forecast"), by=["model"])
+
+
+def model_comparison_leaderboard(
+    spark: SparkSession, catalog_dir: str, load_forecaster: Callable[[], Callable] = pretrained.default_forecaster
+) -> DataFrame:
+    """The four models ranked by WAPE on the same test hours."""
+    scores = model_scores(model_comparison_run(spark, catalog_dir, load_forecaster))
+    ranks = deliveries.leaderboard(scores).select("model", "delta_pct", "rank")
+    return scores.join(ranks, "model").select(
+        "model", "n_rows", "n_missing_pred", "sum_actual", "wape", "delta_pct", "rank")
