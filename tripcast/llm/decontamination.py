@@ -1,13 +1,15 @@
 """Find documents that hold passages of a benchmark, also reworded ones.
 
-Benchmark items span a latent space, found by a randomised singular value
-decomposition of their TF-IDF vectors.  Overlapping windows of every document
-are projected into it, and windows close to an item by cosine are candidates.
-The longest common subsequence of words, and the item's answer, then decide.
+Every overlapping window of a document that has enough of an item's words is a
+candidate, so none that the later checks accept can be missed.  The longest
+common subsequence of words, and the item's answer, then decide.  Matches are
+graded by their cosine in a latent space of the items, found by a randomised
+singular value decomposition of their TF-IDF vectors.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,12 +25,14 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tripcast.config import work_dir
 from tripcast.llm.text import lower_words, map_texts, text_slices
 
-#: Words in a cell; windows are 2, 4, 8, ... cells long and begin at each cell.
+#: Words in a cell; windows begin at each cell and are as many cells long as their items need.
 CELL = 16
+#: A reworded passage of up to this many times the item's length always lies in one window.
+STRETCH = 1.5
 #: Dimensions of the latent space, extra ones for the random search, and its seed.
 RANK, EXTRA, SEED = 64, 10, 11
 #: Items compared at a time, so that what each task holds has a fixed bound.
-ITEMS_AT_ONCE = 5_000
+ITEMS_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
@@ -110,87 +114,88 @@ def _latent_space(benchmark: DataFrame, vocabulary: pa.Array, weights: np.ndarra
 class Searcher:
     """Candidate search and checks for a fixed set of benchmark items."""
 
-    def __init__(self, items: list[Item], vocabulary: pa.Array, space: np.ndarray, cosine: float, overlap: float, partial: float):
+    def __init__(self, items: list[Item], vocabulary: pa.Array, space: np.ndarray, overlap: float, partial: float):
         self.vocabulary, self.space = vocabulary, space
-        self.cosine, self.overlap, self.partial = cosine, overlap, partial
-        self.least = min(overlap, partial)
-        self.by_length: dict[int, list[Item]] = {}
-        for item in items:
-            cells = 2
-            while cells * CELL < len(item.words):
-                cells *= 2
-            self.by_length.setdefault(cells, []).append(item)
-        # For each item, which words of the vocabulary it has.
-        self.members = {cells: np.array([self._has(i.words) for i in own]) for cells, own in self.by_length.items()}
-        self.queries = {cells: self._unit(np.array([self._vector(i.words) for i in own])) for cells, own in self.by_length.items()}
-
-    def _has(self, words: list[str]) -> np.ndarray:
-        row = np.zeros(len(self.vocabulary) + 1, bool)
-        row[pc.index_in(pa.array(words, pa.string()), self.vocabulary).to_numpy()] = True
-        return row
-
-    def _vector(self, words: list[str]) -> np.ndarray:
-        codes = pc.index_in(pa.array(words, pa.string()), self.vocabulary).drop_null().to_numpy()
-        return self.space[codes].sum(axis=0)
-
-    @staticmethod
-    def _unit(rows: np.ndarray) -> np.ndarray:
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+        self.overlap, self.partial = overlap, partial
+        cells = lambda item: -(-(math.ceil(STRETCH * len(item.words)) + CELL - 1) // CELL)
+        self.items = sorted(items, key=cells)
+        self.codes = [pc.index_in(pa.array(i.words, pa.string()), vocabulary).to_numpy() for i in self.items]
+        self.counts = [np.unique(codes, return_counts=True) for codes in self.codes]
+        # For each word of the vocabulary, and for any other, which items have it.
+        self.members = np.zeros((len(vocabulary) + 1, len(items)), np.uint8)
+        for i, codes in enumerate(self.codes):
+            self.members[codes, i] = 1
+        self.least = np.array([math.ceil(min(overlap, partial) * len(i.words) - 1e-9) for i in self.items])
+        sizes = np.array([cells(i) for i in self.items])
+        self.groups = [(int(n), *np.searchsorted(sizes, [n, n + 1]).tolist()) for n in np.unique(sizes)]
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """The items found in each text, with the place of the best match."""
         words, counts = lower_words(texts)
         found: list[dict] = [{} for _ in range(len(texts))]
         if len(words):
-            codes = pc.fill_null(pc.index_in(words, self.vocabulary), len(self.vocabulary)).to_numpy(zero_copy_only=False)
+            other = len(self.vocabulary)
+            codes = pc.fill_null(pc.index_in(words, self.vocabulary), other).to_numpy(zero_copy_only=False)
             ends = np.cumsum(counts)
             cells = -(-counts // CELL)
             owner = np.repeat(np.arange(len(texts)), cells)
             number = np.arange(len(owner)) - np.repeat(np.cumsum(cells) - cells, cells)
             starts = (ends - counts)[owner] + CELL * number
-            rows = np.vstack([self.space, np.zeros((1, self.space.shape[1]), np.float32)])[codes]
-            sums = np.vstack([np.zeros((1, rows.shape[1])), np.cumsum(np.add.reduceat(rows, starts, axis=0), axis=0, dtype=float)])
             last_cell = np.cumsum(cells)[owner]
-            for size, queries in self.queries.items():
-                here = np.arange(len(owner))
-                windows = self._unit(sums[np.minimum(here + size, last_cell)] - sums[here])
-                close = windows.astype(np.float32) @ queries.T.astype(np.float32)
-                for cell, item in np.argwhere(close >= self.cosine).tolist():
-                    text = int(owner[cell])
-                    first = max(int(starts[cell]) - CELL, int(ends[text] - counts[text]))
-                    last = min(int(starts[cell]) + (size + 1) * CELL, int(ends[text]))
-                    own = self.by_length[size][item]
-                    # A common subsequence is no longer than the item's words found here.
-                    if np.count_nonzero(self.members[size][item][codes[first:last]]) < self.least * len(own.words):
-                        continue
-                    match = self._check(own, words[first:last].to_pylist())
+            sums = np.zeros((len(owner) + 1, len(self.items)), np.int32)
+            for k in range(CELL):
+                inside = starts + k < ends[owner]
+                sums[1:] += self.members[np.where(inside, codes[np.minimum(starts + k, len(codes) - 1)], other)]
+            np.cumsum(sums, axis=0, out=sums)
+            here = np.arange(len(owner))
+            for size, first_item, end_item in self.groups:
+                own = sums[:, first_item:end_item]
+                # A common subsequence is no longer than the item's words found here.
+                enough = own[np.minimum(here + size, last_cell)] - own[here] >= self.least[first_item:end_item]
+                for cell, i in np.argwhere(enough).tolist():
+                    text, item = int(owner[cell]), first_item + i
+                    first, last = int(starts[cell]), min(int(starts[cell]) + size * CELL, int(ends[text]))
+                    match = self._check(item, codes[first:last], words[first:last])
                     if match:
-                        match |= {"cosine": float(close[cell, item]), "first_word": first - int(ends[text] - counts[text])}
+                        match["first_word"] = first - int(ends[text] - counts[text])
                         known = found[text].get(match["item_id"])
                         if not known or known["overlap"] < match["overlap"]:
                             found[text][match["item_id"]] = match
         return [list(f.values()) for f in found]
 
-    def _check(self, item: Item, region: list[str]) -> dict | None:
-        overlap = common_words(item.words, region) / len(item.words)
-        answered = bool(item.answer) and common_words(item.answer, region) == len(item.answer)
+    def _check(self, number: int, codes: np.ndarray, region: pa.Array) -> dict | None:
+        item, own = self.items[number], self.codes[number]
+        shared = codes[self.members[codes, number] > 0]
+        # Nor does it hold a word more often than the item does.
+        different, times = self.counts[number]
+        here = np.bincount(np.searchsorted(different, shared), minlength=len(different))
+        if np.minimum(here, times).sum() < self.least[number]:
+            return None
+        common = common_words(own.tolist(), shared.tolist())
+        if common < self.least[number]:
+            return None
+        overlap = common / len(item.words)
+        answered = bool(item.answer) and common_words(item.answer, region.to_pylist()) == len(item.answer)
         if overlap >= self.overlap or overlap >= self.partial and answered:
-            return {"item_id": item.item_id, "overlap": overlap, "answered": answered}
+            a, b = self.space[own].sum(axis=0), self.space[shared].sum(axis=0)
+            cosine = float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-12))
+            return {"item_id": item.item_id, "overlap": overlap, "answered": answered, "cosine": cosine}
         return None
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, cosine: float = 0.8, overlap: float = 0.8, partial: float = 0.6,
+    docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, partial: float = 0.6,
     id_col: str = "doc_id", text_col: str = "text", answer_col: str | None = None,
 ) -> DataFrame:
     """Return one row per document and benchmark item found in it.
 
     ``benchmark`` has ``item_id`` and ``text``, and perhaps an answer column;
     without one, an item's closing sentence counts as its answer.  A window
-    within ``cosine`` of an item leaks it if their longest common subsequence
-    holds ``overlap`` of the item's words, or ``partial`` of them and the whole
-    answer.  Columns: ``doc_id``, ``item_id``, ``overlap``, ``answered``,
-    ``cosine``, ``first_word`` (where the match's surroundings begin).
+    leaks an item if their longest common subsequence holds ``overlap`` of the
+    item's words, or ``partial`` of them and the whole answer.  Columns:
+    ``doc_id``, ``item_id``, ``overlap``, ``answered``, ``cosine`` (of the item
+    and its words found there), ``first_word`` (where the match's surroundings
+    begin).
 
     Items without a word match nothing, nor do null and empty texts.  Repeated
     items and rows give repeated results.  Benchmarks are made for people to
@@ -204,12 +209,12 @@ def find_leaks(
     results = None
     for k in range(blocks):
         own = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        found = _find_items(docs, own, item_type, cosine, overlap, partial, id_col, text_col)
+        found = _find_items(docs, own, item_type, overlap, partial, id_col, text_col)
         results = found if results is None else results.unionByName(found)
     return results
 
 
-def _find_items(docs, benchmark, item_type, cosine, overlap, partial, id_col, text_col) -> DataFrame:
+def _find_items(docs, benchmark, item_type, overlap, partial, id_col, text_col) -> DataFrame:
     rows = benchmark.where("text is not null").collect()
     split = lambda text: lower_words(pa.array([text], pa.string()))[0].to_pylist()
     items = [Item(r.item_id, split(r.text), split(r.answer if r.answer else _closing_sentence(r.text))) for r in rows]
@@ -220,7 +225,7 @@ def _find_items(docs, benchmark, item_type, cosine, overlap, partial, id_col, te
         frequency, documents = _document_frequency(docs, text_col, vocabulary)
         weights = np.log((documents + 1) / (frequency + 1)) + 0.01
         space = _latent_space(benchmark, vocabulary, weights) * weights[:, None].astype(np.float32)
-        searcher = Searcher(items, vocabulary, space, cosine, overlap, partial)
+        searcher = Searcher(items, vocabulary, space, overlap, partial)
         shared = docs.sparkSession.sparkContext.broadcast(searcher)
         search = lambda texts: [pa.array(shared.value.search(texts), kind)]
     else:
