@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tripcast.llm.decontamination import find_leaks
+from tripcast.llm.decontamination import drop_contaminated, find_leaks
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "pu", "ra", "so", "ti") for b in ("ba", "den", "fi", "gor", "hul", "jam", "kes", "lin")]
 
@@ -29,3 +29,11 @@ def test_finds_every_leak_among_words_of_the_benchmark(spark, documents, change)
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()}
     assert {(i, i) for i in items} <= found
+
+
+def test_only_the_leaking_text_of_an_id_is_dropped(spark, documents):
+    rng = random.Random(6)
+    leak, *clean = (" ".join(passage(rng, 60)) for _ in range(4))
+    docs = documents([(None, leak, "a"), (None, clean[0], "a"), (None, clean[1], "a"), (1, leak, "a"), (1, clean[2], "a")])
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, benchmark).collect()) == sorted(clean)

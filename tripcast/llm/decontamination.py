@@ -237,5 +237,8 @@ def _find_items(docs, benchmark, item_type, overlap, partial, id_col, text_col)
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, unchanged."""
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leaked_id), "left_anti")
+    # An id may be null or stand for several texts.
+    key = F.struct(F.col("doc_id").alias("leaked_id"), F.xxhash64("text").alias("leaked_hash"))
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select("doc_id.*").distinct()
+    same = docs.doc_id.eqNullSafe(leaks.leaked_id) & (F.xxhash64(docs.text) == leaks.leaked_hash)
+    return docs.join(leaks, same, "left_anti")

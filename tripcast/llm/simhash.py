@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.config import work_dir
@@ -162,17 +162,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component.
+    """Keep one document of each near-duplicate component.
 
-    Of rows that repeat an id one stays.  Columns are those of ``docs``.
+    It is the one with the smallest id, a null id coming last, and of several
+    texts with that id the one with the smallest hash.  Columns are those of
+    ``docs``.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    packed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.struct("*").alias("row"))
-    order = Window.partitionBy("id").orderBy("text_hash")
-    return (
-        packed.join(kept, packed.id.eqNullSafe(kept.kept_id), "left_semi")
-        .withColumn("copy", F.row_number().over(order))
-        .where("copy = 1")
-        .select("row.*")
-    )
+    id_and_hash = (F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    # Never null, and different for different texts under one id.
+    key = F.struct(F.col(id_col).isNull().alias("without_id"), *id_and_hash)
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle, radius, "key", "text")
+    kept = groups.select(F.col("component_id.id").alias("kept_id"), F.col("component_id.text_hash").alias("kept_hash")).distinct()
+    packed = docs.select(*id_and_hash, F.struct("*").alias("row"))
+    same = packed.id.eqNullSafe(kept.kept_id) & (packed.text_hash == kept.kept_hash)
+    # Rows that repeat both the id and the text are copies.
+    return packed.join(kept, same, "left_semi").groupBy("id", "text_hash").agg(F.first("row").alias("row")).select("row.*")
