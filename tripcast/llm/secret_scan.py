@@ -100,7 +100,7 @@ def find_secrets(
         rows = []
         for text, may_have_hex, may_have_string in zip(texts.to_pylist(), hexes, strings):
             spans = known_forms(text or "", may_have_hex)
-            random = random_strings(text, vocabulary(path), efficiency) if may_have_string else []
+            random = random_strings(text or "", vocabulary(path), efficiency) if may_have_string else []
             free = [s for s in random if all(s[2] <= k[1] or k[2] <= s[1] for k in spans)]
             marked = [(*s, True) for s in spans] + [(*s, False) for s in free]
             marked.sort(key=lambda s: (s[1], KINDS.index(s[0])))
