@@ -39,7 +39,6 @@ DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 IDENTIFIER = re.compile(
     r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"  # UUID
     r"|[0-9+/_=-]+"  # numbers, dates, rulers
-    r"|[A-Za-z]+([-_/][A-Za-z]+)*[0-9]{0,4}"  # names and paths in words
 )
 #: The vocabulary's way to cut text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
