@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from tripcast.config import work_dir
 from tripcast.llm.text import WORD
 
 SYMBOLS = "[#*$%&|<>]"
-#: Cut points tried for each statistic, at equal shares of the labelled documents.
+#: Cut points tried for each statistic, at equal shares of the documents that a growing rule covers.
 CUTS = 40
 #: A rule must be right this often on documents it wasn't grown on.
 PRECISION = 0.9
@@ -114,39 +115,46 @@ def learn_rules(examples: DataFrame) -> list[Rule]:
     """Learn rules that reject bad documents.
 
     ``examples`` has the features and a boolean ``good`` (null rows are
-    ignored).  Two thirds of them grow each rule, the rest prune it.  Only
-    counts per feature and cut point come to the driver.  Without bad examples
-    the list is empty and everything is kept.
+    ignored).  Two thirds of them grow each rule, the rest prune it.  The bad
+    documents of a rule that isn't precise enough are set aside, and learning
+    ends when no rule can be grown.  Only counts per feature and cut point come
+    to the driver.  Without bad examples the list is empty and everything is
+    kept.
     """
     work_dir(examples.sparkSession)
     names = list(FEATURES)
-    known = examples.where("good is not null")
-    shares = F.array(*(F.lit((i + 0.5) / CUTS) for i in range(CUTS)))
-    found = known.agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in names)).first()
-    cuts = {name: sorted(set(found[name] or [])) for name in names}
-    # The number of cut points below a value says which tests it passes.
-    below = lambda name: F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: cut < F.col(name))) if cuts[name] else F.lit(0)
     grow = F.pmod(F.xxhash64(F.lit("grow"), "doc_id"), F.lit(3)) > 0
-    left = known.select(
-        "good", grow.alias("grow"), *names,
-        F.array(*(F.struct(F.lit(i).alias("feature"), below(name).alias("bin")) for i, name in enumerate(names))).alias("bins"),
-    ).checkpoint()
+    left = examples.where("good is not null").select("good", grow.alias("grow"), *names).checkpoint()
     rules: list[Rule] = []
-    while True:
-        rule = _pruned(left, _grown(left, names, cuts))
-        if not rule:
-            return rules
-        rules.append(rule)
-        left = left.where(~_holds(rule))
-
-
-def _grown(left: DataFrame, names: list[str], cuts: dict[str, list[float]]) -> Rule:
-    """Add the test that gains most until no good document is covered or nothing gains."""
+    while grown := _grown(left, names):
+        rule = _pruned(left, grown)
+        if rule:
+            rules.append(rule)
+            left = left.where(~_holds(rule))
+        else:
+            # Good documents stay, as later rules must spare them too.
+            left = left.where(F.col("good") | ~_holds(grown))
+    return rules
+
+
+def _grown(left: DataFrame, names: list[str]) -> Rule:
+    """Add the test that gains most until no good document is covered or nothing gains.
+
+    Cut points are set anew among the documents that the rule covers so far, so
+    further tests of a statistic move its threshold inside a bin or a tail.
+    """
+    shares = F.array(*(F.lit(i / CUTS) for i in range(CUTS + 1)))
     rule: Rule = []
     while True:
+        covered = left.where(F.col("grow") & _holds(rule))
+        found = covered.agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in names)).first()
+        values = {name: sorted(set(found[name] or [])) for name in names}
+        middles = {name: {(a + b) / 2 for a, b in pairwise(values[name])} for name in names}
+        cuts = {name: sorted(middles[name].union(values[name])) for name in names}
+        # The number of cut points below a value says which tests it passes.
+        below = lambda name: F.size(F.filter(F.array(*map(F.lit, cuts[name])), lambda cut: cut < F.col(name))) if cuts[name] else F.lit(0)
         counts = (
-            left.where(F.col("grow") & _holds(rule))
-            .select("good", F.explode("bins").alias("at"))
+            covered.select("good", F.explode(F.array(*(F.struct(F.lit(i).alias("feature"), below(name).alias("bin")) for i, name in enumerate(names)))).alias("at"))
             .groupBy("at.feature", "at.bin")
             .agg(F.count_if(~F.col("good")).alias("bad"), F.count_if("good").alias("good"))
             .collect()
@@ -158,7 +166,8 @@ def _grown(left: DataFrame, names: list[str], cuts: dict[str, list[float]]) -> R
         best, gain = None, 0.0
         for i, name in enumerate(names):
             rows = [r for r in counts if r.feature == i]
-            for k, cut in enumerate(cuts[name]):
+            # Of equal cuts, one between two values suits unseen documents better.
+            for k, cut in sorted(enumerate(cuts[name]), key=lambda c: c[1] not in middles[name]):
                 bad, good = (sum(r[c] for r in rows if r.bin > k) for c in ("bad", "good"))
                 for above, b, g in ((True, bad, good), (False, all_bad - bad, all_good - good)):
                     if b >= SUPPORT and (won := b * (math.log2(b / (b + g)) - before)) > gain + 1e-9:
