@@ -4,28 +4,37 @@ Entities of known form are seeds.  The words before them are patterns, such as
 "phone: _".  A pattern is trusted as far as the strings that it introduces are,
 and a string as far as its patterns are; a few passes over this graph settle
 both.  Strings behind trusted patterns are then personal data too, although no
-fixed form matches them.
+fixed form matches them.  Words without the look of an identifier, such as user
+names, are too if identifiers prevail among all that their pattern introduces.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.config import work_dir
-from tripcast.llm.text import byte_class, has_run, map_texts, text_bytes
+from tripcast.llm.text import WORD, byte_class, has_run, lower_words, map_texts, text_bytes
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+WORDS = re.compile(WORD)
 KINDS = ("email", "ip", "card", "phone")
 
-#: A string with a digit or an at sign, without the punctuation around it.
-CANDIDATE = re.compile(r"(?<![^\s\"'(<\[])[A-Za-z0-9+][^\s\"'<>()\[\]]*[A-Za-z0-9]")
+#: Groups of digits joined by single blanks, hyphens or brackets, or a string without the punctuation around it.
+CANDIDATE = re.compile(
+    r"(?<![^\s\"'(<\[])(?:"
+    r"\(?[A-Z]{0,4}[0-9]+\)?(?:(?:[\x20-]|(?<=\)))\(?(?:[A-Z]{4}[\x20-])?[0-9]+\)?)+(?![A-Za-z0-9@])"
+    r"|[A-Za-z0-9+][^\s\"'<>()\[\]]*[A-Za-z0-9])"
+)
+OPENING, AROUND = "\"'(<[", "\"'()<>[].,;:!?"
 #: Digits that make a string an identifier.
 DIGITS_MIN = 5
 PASSES = 3
@@ -59,16 +68,19 @@ def known_entities(text: str, has_digit: bool = True) -> list[tuple[str, int, in
 
 def _contexts(text: str, start: int) -> list[str]:
     """The last word and the last two words before a place."""
-    before = text[max(0, start - 60) : start].lower().split()
+    before = text[max(0, start - 60) : start].lower().rstrip(OPENING).split()
     return [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]
 
 
 def _identifiers(text: str, entities: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds, and strings like identifiers that no seed overlaps, with their contexts."""
     found = [{"kind": k, "start": a, "end": b} for k, a, b in entities]
-    for m in CANDIDATE.finditer(text):
-        if ("@" in m[0] or len(_digits(m[0])) >= DIGITS_MIN) and all(m.end() <= a or b <= m.start() for _, a, b in entities):
-            found.append({"kind": None, "start": m.start(), "end": m.end()})
+    place = 0
+    for a, b in [*sorted((a, b) for _, a, b in entities), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text, place, max(a, place)):
+            if "@" in m[0] or len(_digits(m[0])) >= DIGITS_MIN:
+                found.append({"kind": None, "start": m.start(), "end": m.end()})
+        place = max(place, b)
     return [f | {"value": text[f["start"] : f["end"]], "contexts": _contexts(text, f["start"])} for f in found]
 
 
@@ -95,7 +107,62 @@ def trusted_patterns(occurrences: DataFrame, least_trust: float, least_seeds: in
             # A string that one doubtful pattern introduces stays doubtful.
             learned = edges.join(patterns, "pattern").groupBy("value", "kind").agg((F.avg("trust") * 0.9).alias("trust"))
             trust = learned.join(seeds.select("value").distinct(), "value", "left_anti").unionByName(seeds)
-    return patterns.where((F.col("trust") >= least_trust) & (F.col("seeds") >= least_seeds)).select("pattern", F.col("kind").alias("pattern_kind"))
+    trusted = patterns.where((F.col("trust") >= least_trust) & (F.col("seeds") >= least_seeds))
+    return trusted.join(sizes, "pattern").select("pattern", F.col("kind").alias("pattern_kind"), "values").checkpoint()
+
+
+def plain_words(docs: DataFrame, key: Column, text_col: str, patterns: DataFrame, least_trust: float) -> DataFrame:
+    """Words behind patterns that introduce identifiers for the most part.
+
+    Returns ``doc_id``, ``start``, ``end`` and ``pattern``.  Of the different
+    strings behind such a pattern, identifiers make up ``least_trust`` or more.
+    Patterns are one or two words that introduce several seeds, so they come to
+    the driver.
+    """
+    room = {r.pattern: r["values"] * (1 / least_trust - 1) for r in patterns.select("pattern", "values").distinct().collect()}
+    seen: dict[str, set[str]] = {pattern: set() for pattern in room}
+
+    def scan(texts: pa.Array) -> list[pa.Array]:
+        # A pattern with too many other words here has too many in all documents.
+        last = pa.array({p.split()[-1] for p, words in seen.items() if len(words) <= room[p]}, pa.string())
+        words, counts = lower_words(texts)
+        hits = np.flatnonzero(pc.is_in(words, last).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(counts)
+        owners = np.searchsorted(ends, hits, side="right")
+        rows: list[list[dict]] = [[] for _ in texts]
+        spans, current = [], -1
+        for at, owner in zip((hits - (ends - counts)[owners]).tolist(), owners.tolist()):
+            if owner != current:
+                text, current = texts[owner].as_py(), owner
+                spans = [m.span() for m in WORDS.finditer(text)]
+            if at + 1 == len(spans):
+                continue
+            one = text[slice(*spans[at])].lower()
+            two = f"{text[slice(*spans[at - 1])].lower()} {one}" if at else one
+            alive = [p for p in {one, two} if p in room and len(seen[p]) <= room[p]]
+            start, end = spans[at + 1]
+            value = text[start:end].strip(AROUND)
+            if alive and value and not _begins_identifier(text, start, end):
+                start = text.index(value, start)
+                for pattern in alive:
+                    seen[pattern].add(value)
+                    rows[owner].append({"pattern": pattern, "value": value, "start": start, "end": start + len(value)})
+        return [pa.array(rows, FOLLOWERS)]
+
+    columns = "found array<struct<pattern:string,value:string,start:long,end:long>>"
+    found = map_texts(docs, key, text_col, scan, columns).select("doc_id", F.explode("found").alias("one")).select("doc_id", "one.*").checkpoint()
+    others = found.groupBy("pattern").agg(F.count_distinct("value").alias("others"))
+    rooms = patterns.groupBy("pattern").agg((F.max("values") * (1 / least_trust - 1)).alias("room"))
+    specific = others.join(rooms, "pattern").where("others <= room").select("pattern")
+    return found.join(F.broadcast(specific), "pattern").select("doc_id", "start", "end", "pattern")
+
+
+def _begins_identifier(text: str, start: int, end: int) -> bool:
+    """Whether a word is part of a string that looks like an identifier."""
+    if not re.search("[0-9@]", text[start:end + 10]):
+        return False
+    near = text[start : end + 60]
+    return any(f["start"] < end - start for f in _identifiers(near, known_entities(near)))
 
 
 def find_personal_data(
@@ -106,7 +173,7 @@ def find_personal_data(
     Positions count code points, ends are exclusive, order is by kind as in
     ``KINDS``, then start.  ``known`` marks entities of fixed form; others
     stand behind a pattern trusted by ``least_trust`` that introduces at least
-    ``least_seeds`` different seeds.  Null and empty texts have none; rows that
+    ``least_seeds`` different seeds (see ``plain_words`` for words).  Null and empty texts have none; rows that
     repeat an id are each searched.
     """
     work_dir(docs.sparkSession)
@@ -126,6 +193,7 @@ def find_personal_data(
     patterns = trusted_patterns(occurrences, least_trust, least_seeds)
     new = (
         occurrences.where("kind is null").select("doc_id", "start", "end", F.explode("contexts").alias("pattern"))
+        .unionByName(plain_words(docs, key, text_col, patterns, least_trust))
         .join(patterns, "pattern")
         .groupBy("doc_id", "start", "end").agg(F.min("pattern_kind").alias("kind"))
         .groupBy(F.col("doc_id").alias("new_id"))
@@ -144,6 +212,7 @@ def find_personal_data(
     )
 
 
+FOLLOWERS = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 FOUND = pa.list_(pa.struct([
     ("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("contexts", pa.list_(pa.string())),
 ]))
