@@ -16,6 +16,8 @@ from tripcast.llm.quality_rules import judge_documents
 from tripcast.llm.secret_scan import find_secrets
 from tripcast.llm.simhash import near_duplicate_groups
 from tripcast.llm.source_mixing import cycle_weights, mix_sources
+from tripcast.llm.vector_search import nearest_neighbours
+from tripcast.llm.whitening import whiten
 
 
 def table(spark: SparkSession, catalog: str, name: str) -> DataFrame:
@@ -95,3 +97,19 @@ def text_likelihood(spark: SparkSession, catalog: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, catalog: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     return judge_documents(table(spark, catalog, "documents"), table(spark, catalog, "labels"), min_words=50, max_repeated=0.5)
+
+
+def whitened_embeddings(spark: SparkSession, catalog: str) -> DataFrame:
+    """Every embedding along the 32 strongest components, one row a component.
+
+    Entries are kept in 64 steps a unit, moved to positive numbers.
+    """
+    white = whiten(table(spark, catalog, "embeddings"), components=32, steps=64, offset=1_000_000)
+    return white.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")).select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained", "identity_error")
+
+
+def similar_embeddings(spark: SparkSession, catalog: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    found = nearest_neighbours(table(spark, catalog, "embeddings"), is_query=F.col("vec_id") % 100 == 0, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
