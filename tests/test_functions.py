@@ -1,11 +1,13 @@
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripcast.functions import stats
+from tripcast.functions.stats import t_quantile, t_two_sided_p
 from tripcast.functions.time import hour_start, weekday
-from tripcast.functions.values import is_positive, rounded_mean
+from tripcast.functions.values import add_sums, amount, exact_sum, is_positive, rounded_mean
 
 
 def test_hour_start_keeps_wall_clock_across_daylight_saving(spark):
@@ -38,3 +40,22 @@ def test_student_t_p_value_and_quantile():
     assert abs(stats.t_quantile(0.975, 1000) - 1.962339) < 1e-5
     assert stats.t_two_sided_p(0.0, 10) == 1.0
     assert math.isclose(stats.t_two_sided_p(2.0, 1), 0.295167, abs_tol=1e-6)
+
+
+def test_student_t_matches_known_values():
+    assert t_two_sided_p(1.0, 1) == pytest.approx(0.5, rel=1e-14)
+    assert [t_quantile(0.975, df) for df in (1, 2, 5, 114, 1000)] == pytest.approx(
+        [12.7062047361747, 4.30265272974946, 2.57058183563631, 1.98099229798, 1.96233908082641], rel=1e-10)
+    # For two and one degrees of freedom the tail has a closed form.
+    for t in (1e-3, 0.7, 30.0, 1e6):
+        root = math.sqrt(2 + t * t)
+        assert t_two_sided_p(-t, 2) == pytest.approx(2 / (root * (root + t)), rel=1e-12)
+        assert t_two_sided_p(t, 1) == pytest.approx(2 / math.pi * math.atan(1 / t), rel=1e-12)
+    assert t_two_sided_p(math.inf, 9) == 0 and math.isnan(t_two_sided_p(math.nan, 9))
+
+
+def test_infinite_values_make_only_their_own_mean_infinite(spark):
+    df = spark.createDataFrame([("a", 1.5), ("a", math.inf), ("b", 2.0), ("a", math.inf)], "k string, x double")
+    assert {r.k: r.m for r in df.groupBy("k").agg(rounded_mean("x").alias("m")).collect()} == {"a": math.inf, "b": 2.0}
+    parts = df.groupBy("k", "x").agg(exact_sum("x").alias("s"))
+    assert {r.k: r.s for r in parts.groupBy("k").agg(amount(add_sums("s")).alias("s")).collect()} == {"a": math.inf, "b": 2.0}

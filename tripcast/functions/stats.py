@@ -1,8 +1,10 @@
-"""Student-t distribution for regression inference, in plain Python.
+"""Student's t for a whole number of degrees of freedom; Spark SQL has none.
 
-Spark SQL has no t distribution.  The two-sided p-value and the interval
-quantile are computed from the regularized incomplete beta function, which is
-evaluated with the continued fraction of Numerical Recipes (modified Lentz).
+With ``x = df / (df + t * t)``, the chance of a value nearer to zero than ``t``
+is a sum of ``df // 2`` terms in powers of ``x``, plus an angle if ``df`` is odd.
+Carried on without end, that sum is 1, so the terms left over are the chance
+of a value farther away. They are added up directly where it is small, since
+a difference from 1 would lose its digits.
 """
 
 from __future__ import annotations
@@ -10,66 +12,37 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def t_two_sided_p(t: float, df: float) -> float:
+def t_two_sided_p(t: float, df: int) -> float:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if math.isnan(t):
-        return math.nan
-    if math.isinf(t):
-        return 0.0
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def t_quantile(q: float, df: float) -> float:
-    """Quantile of Student's t for ``0.5 < q < 1`` by bisection on the p-value."""
-    target = 2.0 * (1.0 - q)
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_two_sided_p(mid, df) > target:
-            lo = mid
+    if math.isnan(t) or math.isinf(t):
+        return math.nan if math.isnan(t) else 0.0
+    odd = df % 2
+    x, sine = df / (df + t * t), abs(t) / math.sqrt(df + t * t)
+    term = sine * (2 / math.pi * math.sqrt(x) if odd else 1.0)
+    nearer = 2 / math.pi * math.atan(abs(t) / math.sqrt(df)) if odd else 0.0
+    k = 1
+    while k <= df // 2:
+        nearer += term
+        term *= x * (2 * k - 1 + odd) / (2 * k + odd)
+        k += 1
+    if nearer < 0.999:
+        return 1.0 - nearer
+    farther = 0.0
+    while term > farther * 1e-17:
+        farther += term
+        term *= x * (2 * k - 1 + odd) / (2 * k + odd)
+        k += 1
+    return farther
+
+
+def t_quantile(q: float, df: int) -> float:
+    """Quantile of Student's t for ``0.5 < q < 1``, by halving the range that holds it."""
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, df) > 2 * (1 - q):
+        low, high = high, 2 * high
+    while low < (middle := (low + high) / 2) < high:
+        if t_two_sided_p(middle, df) > 2 * (1 - q):
+            low = middle
         else:
-            hi = mid
-    return 0.5 * (lo + hi)
+            high = middle
+    return high

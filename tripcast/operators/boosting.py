@@ -101,8 +101,11 @@ class TreeEnsemble:
         return cls(trees, np.asarray(model.treeWeights, dtype=float))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
-        """Weighted sum of leaf values; a row goes left when ``x[f] <= threshold``."""
-        out = np.zeros(x.shape[0])
+        """Weighted sum of leaf values; a row goes left when ``x[f] <= threshold``.
+
+        Without trees there is no forecast.
+        """
+        out = np.zeros(x.shape[0]) if self.trees else np.full(x.shape[0], np.nan)
         rows = np.arange(x.shape[0])
         for w, t in zip(self.weights, self.trees):
             node = np.zeros(x.shape[0], dtype=np.int64)

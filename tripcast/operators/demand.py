@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.time import day_of, hour_start
-from tripcast.functions.values import exact_sum, positive_filter, rounded_mean, rounded_ratio
+from tripcast.functions.values import add_sums, exact_sum, positive_filter, rounded_mean, rounded_ratio
 from tripcast.operators.cleaning import DISTANCE, FARE, PICKUP, delivery_cut
 from tripcast.sources.dimensions import bounded_broadcast
 
@@ -64,7 +64,7 @@ def borough_day_sums(
     partials = zone_day_partials(trips, months)
     joined = partials.join(bounded_broadcast(lookup), "zone_id", "inner")
     return joined.groupBy("ride_date", "borough").agg(
-        F.sum("n").alias("total_trips"), F.sum("fare_sum").alias("fare_sum")
+        F.sum("n").alias("total_trips"), add_sums("fare_sum").alias("fare_sum")
     )
 
 
@@ -101,6 +101,6 @@ def hourly_borough_demand(trips: DataFrame, zones: DataFrame, months: list[dt.da
     n = F.sum("n")
     return per_zone.join(lookup, "zone_id").groupBy("pickup_hour", "borough").agg(
         n.alias("total_trips"),
-        rounded_ratio(F.sum("fare"), n).alias("avg_fare"),
-        rounded_ratio(F.sum("distance"), n).alias("avg_distance"),
+        rounded_ratio(add_sums("fare"), n).alias("avg_fare"),
+        rounded_ratio(add_sums("distance"), n).alias("avg_distance"),
     )

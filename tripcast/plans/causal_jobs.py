@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.config import python_workers_can_import, work_dir
-from tripcast.functions.values import nan_to_null
+from tripcast.functions.values import add_sums, amount, nan_to_null
 from tripcast.operators import causal, demand
 from tripcast.plans.common import CONTROL, CUTOVER, FEBRUARY, JANUARY, TREATED, output_dir, report
 from tripcast.plans.demand_jobs import build_daily_table
@@ -199,7 +199,7 @@ def surcharge_elasticity(spark: SparkSession, catalog_dir: str) -> DataFrame:
     fares = (
         daily.join(treated, "borough").where(F.col("ride_date") < F.col("effective_date"))
         .groupBy("intervention_id")
-        .agg((F.sum("fare_sum") / F.sum("total_trips") / 1e6).alias("mean_fare_before"))
+        .agg((amount(add_sums("fare_sum")) / F.sum("total_trips")).alias("mean_fare_before"))
     )
     surcharges = interventions.select("intervention_id", nan_to_null("surcharge_amount").alias("surcharge"))
     priced = surcharges.join(effects, "intervention_id").join(fares, "intervention_id", "left").withColumn(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ def feature_matrix(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return features.lag_features(split, LAGS)
 
 
-def fit_boosted(spark: SparkSession, split: DataFrame) -> GBTRegressionModel:
-    """Fit the global model on the training rows of ``split``.
+def fit_boosted(spark: SparkSession, split: DataFrame) -> GBTRegressionModel | None:
+    """Fit the global model on the training rows of ``split``; none if no row has all features.
 
     The feature matrix is checkpointed, so the many passes of the tree
     learner read it from the checkpoint folder instead of recomputing it, and
@@ -48,8 +49,10 @@ def fit_boosted(spark: SparkSession, split: DataFrame) -> GBTRegressionModel:
     """
     matrix = features.lag_features(split, LAGS).checkpoint()
     cores = max(spark.sparkContext.defaultParallelism, 1)
-    parts = min(cores, max(1, -(-matrix.count() // ROWS_PER_FIT_PARTITION)))
-    matrix = matrix.repartition(parts)
+    n_rows = matrix.count()
+    if not n_rows:
+        return None
+    matrix = matrix.repartition(min(cores, -(-n_rows // ROWS_PER_FIT_PARTITION)))
     return boosting.fit_global(matrix, LAGS, n_trees=GBT_TREES, seed=GBT_SEED)
 
 
@@ -58,7 +61,8 @@ def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame,
     started = time.time()
     python_workers_can_import(spark)
     model = fit_boosted(spark, split)
-    ensemble = boosting.TreeEnsemble.from_model(spark, model, store_path(spark, "scratch"))
+    scratch = store_path(spark, "scratch")
+    ensemble = boosting.TreeEnsemble.from_model(spark, model, scratch) if model else boosting.TreeEnsemble([], np.zeros(0))
     tails = boosting.series_tails(split, HORIZON, max(LAGS))
     forecast = boosting.recursive_forecast(spark, ensemble, tails, HORIZON, LAGS)
     return forecast, time.time() - started
@@ -180,7 +184,8 @@ def pretrained_forecast_run(
 def gbt_feature_importance(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Share of each lag and calendar field in what the boosted trees learned."""
     model = fit_boosted(spark, dense_split(hourly_rollup(spark, catalog_dir)))
-    shares = zip(features.feature_names(LAGS), model.featureImportances.toArray().tolist())
+    names = features.feature_names(LAGS)
+    shares = zip(names, model.featureImportances.toArray().tolist() if model else [0.0] * len(names))
     ranked = sorted(shares, key=lambda s: (-s[1], s[0]))
     return spark.createDataFrame(
         [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)], "feature string, importance double, rank int"

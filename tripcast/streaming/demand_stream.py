@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.functions.time import day_of, hour_start, month_start
-from tripcast.functions.values import exact_sum, positive_filter, rounded_ratio
+from tripcast.functions.values import add_sums, exact_sum, positive_filter, rounded_ratio
 from tripcast.operators.cleaning import DISTANCE, FARE, PICKUP, delivery_cut
 from tripcast.sources import schemas
 from tripcast.streaming.snapshots import MonthlySnapshotSink, file_stream, run_to_completion
@@ -50,7 +50,7 @@ def _add(keys: list[str], sums: list[str]):
         both = table.unionByName(batch)
         return both.groupBy(*keys).agg(
             F.sum("total_trips").alias("total_trips"),
-            *[F.sum(c).cast(SUM).alias(c) for c in sums],
+            *[add_sums(c).cast(SUM).alias(c) for c in sums],
         )
     return merge
 
@@ -79,7 +79,7 @@ def daily_partials(zones: DataFrame, months: list[dt.date], boroughs: list[str])
             F.count(F.lit(1)).alias("n"), exact_sum(FARE).alias("s")
         )
         return per_zone.join(lookup, "zone_id").groupBy("ride_date", "borough").agg(
-            F.sum("n").alias("total_trips"), F.sum("s").cast(SUM).alias("fare_sum")
+            F.sum("n").alias("total_trips"), add_sums("s").cast(SUM).alias("fare_sum")
         )
     return prepare
 
