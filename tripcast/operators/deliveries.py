@@ -182,3 +182,82 @@ def leaderboard(by_model: DataFrame, baseline: str = "seasonal_naive") -> DataFr
         "model", "wape", delta.alias("delta_pct"), "n_missing_pred",
         F.when(complete, F.row_number().over(order)).alias("rank"),
     )
+
+
+def lead_time_forecasts(typed: DataFrame, starts: DataFrame, lead_days: range) -> DataFrame:
+    """The newest forecast of each model, series and hour that was in hand a number of days before.
+
+    ``starts`` has each run's first hour (``run_id``, ``started``), which
+    stands for the time it was made.  A run counts for ``lead_days`` if it
+    started at least that many days before the hour.  One conditional maximum
+    per lead time picks the latest start, then the later ``created_at``, then
+    the larger ``run_id``, so runs and hours are never paired up.  A null
+    forecast that wins stays null; keys without a run drop.
+    """
+    rows = typed.join(bounded_broadcast(starts), "run_id")
+    age = F.timestamp_diff("HOUR", F.col("started"), F.col("ds"))
+    run = F.struct("started", "created_at", "run_id", "forecast")
+    winners = rows.groupBy(*KEY).agg(*[F.max(F.when(age >= 24 * d, run)).alias(f"_{d}") for d in lead_days])
+    by_lead = F.array(*[F.struct(F.lit(d).alias("lead_days"), F.col(f"_{d}").alias("run")) for d in lead_days])
+    return winners.select(*KEY, F.inline(by_lead)).where(F.col("run").isNotNull()).select(
+        *KEY, "lead_days", F.col("run.forecast").alias("forecast"))
+
+
+def sorted_paths(samples: DataFrame) -> DataFrame:
+    """The path values per run, series and hour in ascending order, null and NaN left out.
+
+    A group holds one value per sample path of a run, so its array stays small.
+    """
+    return distinct_samples(samples).groupBy("run_id", "unique_id", "ds").agg(
+        F.array_sort(F.collect_list(nan_to_null("value"))).alias("paths"))
+
+
+def ranked_probability_score(paths: Column, y: Column) -> Column:
+    """Mean distance of the sorted ``paths`` to ``y`` less half their mean distance to each other.
+
+    In sorted order, the distances of all pairs add up to a weighted sum of
+    the values, so no pair is formed.
+    """
+    m = F.size(paths)
+    add = lambda total, x: total + x
+    to_actual = F.aggregate(F.transform(paths, lambda x: F.abs(x - y)), F.lit(0.0), add)
+    weighted = F.transform(paths, lambda x, i: x * (2 * i + 1 - m))
+    return to_actual / m - F.aggregate(weighted, F.lit(0.0), add) / (m * m)
+
+
+def inside_band(paths: Column, y: Column, low: int = 1, high: int = 9) -> Column:
+    """Whether ``y`` lies from the ``low`` to the ``high`` tenth of the sorted ``paths``, both ends included.
+
+    A tenth between two values is interpolated; comparing ten times the
+    distances keeps whole values on the border inside.
+    """
+    def side(tenths: int) -> Column:
+        """Ten times the distance from that tenth of the paths to ``y``."""
+        place = (F.size(paths) - 1) * tenths
+        at = F.floor(place / 10).cast("int")
+        below, above = F.get(paths, at), F.coalesce(F.get(paths, at + 1), F.get(paths, at))
+        return 10 * (y - below) - (place % 10) * (above - below)
+
+    return (side(low) >= 0) & (side(high) <= 0)
+
+
+def path_scores(scored: DataFrame) -> DataFrame:
+    """Per run, how well the spread of its paths fits the actual trips.
+
+    ``scored`` has ``run_id``, ``paths`` and ``y``.  ``crps_pct`` is the
+    ranked probability score as a percentage of all actual trips, the measure
+    that equals WAPE for a single path; ``coverage_pct`` is the share of
+    actuals in the band between the first and the last tenth.
+    """
+    usable = (F.size("paths") > 0) & F.col("y").isNotNull()
+    score = F.when(usable, ranked_probability_score(F.col("paths"), F.col("y")))
+    covered = F.when(usable, inside_band(F.col("paths"), F.col("y")).cast("int"))
+    total, actual = F.coalesce(F.sum(score), F.lit(0.0)), F.coalesce(F.sum("y"), F.lit(0.0))
+    return scored.groupBy("run_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.size("paths") == 0).alias("n_missing"),
+        total.alias("sum_crps"),
+        actual.alias("sum_actual"),
+        F.when(actual == 0, F.lit(0.0)).otherwise(100 * total / actual).alias("crps_pct"),
+        (100 * F.avg(covered)).alias("coverage_pct"),
+    )

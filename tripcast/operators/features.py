@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions.time import weekday
+from tripcast.functions.time import ntz, weekday
 from tripcast.operators.panel import DS, UID, Y
 
 CALENDAR = ("hour", "dayofweek")
@@ -43,3 +43,23 @@ def lag_features(split_rows: DataFrame, lags: tuple[int, ...] = (1, 24, 168)) ->
         *calendar_columns(),
     )
     return lagged.dropna(subset=[lag_name(k) for k in lags])
+
+
+def rolling_features(panel: DataFrame, spans: tuple[int, ...] = (24, 168)) -> DataFrame:
+    """Mean and sample standard deviation of ``y`` over the last hours before each row.
+
+    A frame covers a span of time, not of rows, and ends an hour before the
+    row, so a feature never sees its own or a later hour.  Both features are
+    null where the frame lacks an hour.  They come from whole sums, which
+    makes the spread of constant demand exactly 0.
+    """
+    hour = F.timestamp_diff("HOUR", ntz("1970-01-01 00:00:00"), F.col(DS))
+    numbered = panel.select(UID, DS, F.col(Y).cast("bigint").alias(Y), hour.alias("hour"))
+    columns = []
+    for span in spans:
+        before = Window.partitionBy(UID).orderBy("hour").rangeBetween(-span, -1)
+        whole = F.count(Y).over(before) == span
+        total, squares = F.sum(Y).over(before), F.sum(F.col(Y) * F.col(Y)).over(before)
+        spread = F.sqrt((squares * span - total * total) / (span * (span - 1)))
+        columns += [F.when(whole, total / span).alias(f"mean_{span}"), F.when(whole, spread).alias(f"std_{span}")]
+    return numbered.select(UID, DS, Y, *columns)

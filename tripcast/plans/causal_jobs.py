@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from pyspark.sql import types as T
 
 from tripcast.config import python_workers_can_import, work_dir
 from tripcast.functions.values import add_sums, amount, nan_to_null
-from tripcast.operators import causal, demand
-from tripcast.plans.common import CONTROL, CUTOVER, FEBRUARY, JANUARY, TREATED, output_dir, report
+from tripcast.operators import causal, demand, shifts
+from tripcast.operators.synthetic_control import synthetic_control
+from tripcast.plans.common import CONTROL, CUTOVER, FEBRUARY, JANUARY, STUDY_END, TREATED, output_dir, report
 from tripcast.plans.demand_jobs import build_daily_table
 from tripcast.sources import read_interventions, read_trips, read_zones
 from tripcast.sources.tables import write_table
@@ -207,3 +210,32 @@ def surcharge_elasticity(spark: SparkSession, catalog_dir: str) -> DataFrame:
     elasticity = F.when(F.col("price_change_pct") != 0, F.col("effect_pct") / F.col("price_change_pct"))
     return priced.select(
         "intervention_id", "status", "effect_pct", "mean_fare_before", "price_change_pct", elasticity.alias("elasticity"))
+
+
+LAST_DAY = STUDY_END.date() - dt.timedelta(days=1)
+
+
+def synthetic_control_per_intervention(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Effect of every listed price change against a mix of boroughs that followed the treated one before.
+
+    The weight of each borough in each mix is stored beside the result.
+    """
+    work_dir(spark)
+    python_workers_can_import(spark)
+    daily = demand.daily_demand(read_trips(spark, catalog_dir), read_zones(spark, catalog_dir), [JANUARY, FEBRUARY])
+    effects = synthetic_control(daily, read_interventions(spark, catalog_dir), JANUARY, LAST_DAY).checkpoint()
+    write_table(effects.select("intervention_id", F.inline("weights")), output_dir(spark, catalog_dir, "synthetic_control_weights"))
+    return effects.drop("weights")
+
+
+def demand_shift_search(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The day on which each borough's share of daily trips shifted most."""
+    work_dir(spark)
+    daily = demand.daily_demand(read_trips(spark, catalog_dir), read_zones(spark, catalog_dir), [JANUARY, FEBRUARY])
+    return shifts.shift_search(daily.checkpoint())
+
+
+def surcharge_route_effect(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Change in trips between every two boroughs after the surcharge, against routes that don't pay it."""
+    trips, zones = read_trips(spark, catalog_dir), read_zones(spark, catalog_dir)
+    return shifts.route_effect(trips, zones, [JANUARY, FEBRUARY], CUTOVER, LAST_DAY, charged=TREATED)

@@ -132,6 +132,26 @@ def sample_median_wape(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return metrics.wape(scored, by=["run_id"], forecast="median")
 
 
+def forecast_wape_by_lead_time(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """WAPE of each model's newest forecast that was in hand 0 to 6 days before each hour.
+
+    A backtest may be delivered after the hours it forecasts, so a run counts
+    as made at its first hour.
+    """
+    runs = read_forecast_runs(spark, catalog_dir)
+    starts = runs.groupBy("run_id").agg(F.min("ds").alias("started"))
+    in_hand = deliveries.lead_time_forecasts(typed(spark, catalog_dir), starts, range(7))
+    scored = deliveries.score_against(in_hand, actual_hourly(spark, catalog_dir), STUDY_START, STUDY_END)
+    return metrics.wape(scored, by=["model", "lead_days"])
+
+
+def sample_path_scores(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """How well the whole spread of each probabilistic run's paths fits the actual trips."""
+    paths = deliveries.sorted_paths(read_forecast_samples(spark, catalog_dir))
+    valid = deliveries.with_validation(paths, read_zones(spark, catalog_dir)).where(F.col("reason").isNull())
+    return deliveries.path_scores(deliveries.score_against(valid, actual_hourly(spark, catalog_dir), STUDY_START, STUDY_END))
+
+
 def sample_path_intervals(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """10%, 50% and 90% quantiles of each probabilistic run's paths per series and hour."""
     return deliveries.path_intervals(read_forecast_samples(spark, catalog_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripcast.operators import cleaning, demand
 from tripcast.plans.common import CONTROL, FEBRUARY, JANUARY, TREATED, first_rows, output_dir, report
-from tripcast.sources import read_trips, read_zones, schemas
+from tripcast.sources import read_trips, read_zones, read_zones_csv, schemas
 from tripcast.sources.tables import SnapshotTable, replace_partitions, write_table
 
 
@@ -62,6 +62,11 @@ def zone_lookup_load(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return validated_zones(read_zones(spark, catalog_dir))
 
 
+def zone_lookup_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone lookup from the CSV file it is delivered as; fails on a null or repeated zone id."""
+    return validated_zones(read_zones_csv(spark, path))
+
+
 def hourly_table_path(spark: SparkSession, catalog_dir: str) -> str:
     return output_dir(spark, catalog_dir, "hourly_zone_demand")
 

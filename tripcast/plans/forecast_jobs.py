@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.config import work_dir
-from tripcast.operators import demand, metrics, naive, panel
-from tripcast.plans.common import HORIZON, JANUARY, SEASON, TOP_K, WEEKLY_SEASON, report
+from tripcast.operators import demand, features, metrics, naive, panel
+from tripcast.plans.common import FEBRUARY, HORIZON, JANUARY, SEASON, TOP_K, WEEKLY_SEASON, report
 from tripcast.plans.demand_jobs import build_hourly_table
 from tripcast.sources import read_trips
 
@@ -23,6 +23,18 @@ def hourly_rollup(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY]).checkpoint()
 
 
+def whole_period_rollup(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Hourly zone demand over both deliveries, checkpointed."""
+    work_dir(spark)
+    return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY, FEBRUARY]).checkpoint()
+
+
+def rolling_demand_features(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Mean and spread of every zone's hourly demand over the past day and week."""
+    dense = panel.fill_gaps(panel.to_panel(whole_period_rollup(spark, catalog_dir)))
+    return features.rolling_features(dense, (SEASON, WEEKLY_SEASON))
+
+
 def top_zones(hourly: DataFrame, k: int = TOP_K) -> DataFrame:
     return panel.top_series(hourly, k)
 

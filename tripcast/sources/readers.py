@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripcast.sources import schemas
+from tripcast.sources.tables import read_csv
 
 
 def table_path(catalog_dir: str, name: str) -> str:
@@ -55,9 +56,4 @@ def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zone lookup delivered as CSV with a header, read with declared types."""
-    return (
-        spark.read.schema(schemas.ZONES)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return read_csv(spark, path, schemas.ZONES)

@@ -39,25 +39,28 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+# Text survives a round trip whole: a quote is doubled, a backslash means itself,
+# outer spaces and line breaks stay, and empty text is quoted where null is not.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a CSV with a header, replacing any earlier file set at ``path``."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV hand-off with a declared schema: keys stay text, times typed."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    """Read a CSV hand-off with a declared schema: keys stay text, times typed.
+
+    Quoted text may hold line breaks, so each file is read by one task.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
