@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Decides between mixes that fit equally well: the most even one wins.
-EVENNESS = 1e-10
+EVENNESS = 1e-9
 
 RESULT = (
     "intervention_id long, status string, n_donors int, pre_rmse double, effect_pct double, "

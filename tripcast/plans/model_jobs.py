@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tripcast.sources.tables import read_csv, write_csv, write_table
 
 GBT_TREES = 100
 GBT_SEED = 42
+FITS_AT_ONCE = 6
 ROWS_PER_FIT_PARTITION = 50_000
 
 
@@ -68,6 +71,17 @@ def boosted_forecast(spark: SparkSession, split: DataFrame) -> tuple[DataFrame,
     return forecast, time.time() - started
 
 
+def boosted_forecasts(spark: SparkSession, splits: list[DataFrame]) -> list[DataFrame]:
+    """Recursive forecasts of one global model per split.
+
+    A fit runs many short jobs that leave most cores idle, so a few models
+    are fitted side by side.
+    """
+    fit = inheritable_thread_target(lambda split: boosted_forecast(spark, split)[0])
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(fit, splits))
+
+
 def gbt_forecast(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Global boosted-tree forecasts of the top zones' test week."""
     split = dense_split(hourly_rollup(spark, catalog_dir))
@@ -192,6 +206,20 @@ def gbt_feature_importance(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
 
 
+def compare_models(spark: SparkSession, split: DataFrame, load_forecaster: Callable[[], Callable]) -> DataFrame:
+    """Forecasts of all four models for the test rows of ``split``, with the actuals."""
+    keys = ["unique_id", "ds"]
+    boosted, _ = boosted_forecast(spark, split)
+    merged = (
+        naive.seasonal_naive(split, HORIZON, SEASON).select(*keys, "seasonal_naive")
+        .join(arima_forecast(spark, split).drop("arima_spec"), keys, "left")
+        .join(boosted, keys, "left")
+        .join(pretrained.path_quantile(pretrained_paths(spark, split, load_forecaster), 0.5), keys, "left")
+    )
+    forecasts = merged.select(*keys, *(nan_to_null(m).alias(m) for m in schemas.MODEL_COLUMNS))
+    return metrics.attach_actuals(forecasts, split.where("is_test")).checkpoint()
+
+
 def model_comparison_run(
     spark: SparkSession, catalog_dir: str, load_forecaster: Callable[[], Callable] = pretrained.default_forecaster
 ) -> DataFrame:
@@ -202,16 +230,7 @@ def model_comparison_run(
     """
     split = dense_split(build_hourly_table(spark, catalog_dir)).checkpoint()
     counts = _split_counts(split)
-    keys = ["unique_id", "ds"]
-    boosted, _ = boosted_forecast(spark, split)
-    merged = (
-        naive.seasonal_naive(split, HORIZON, SEASON).select(*keys, "seasonal_naive")
-        .join(arima_forecast(spark, split).drop("arima_spec"), keys, "left")
-        .join(boosted, keys, "left")
-        .join(pretrained.path_quantile(pretrained_paths(spark, split, load_forecaster), 0.5), keys, "left")
-    )
-    forecasts = merged.select(*keys, *(nan_to_null(m).alias(m) for m in schemas.MODEL_COLUMNS))
-    results = metrics.attach_actuals(forecasts, split.where("is_test")).checkpoint()
+    results = compare_models(spark, split, load_forecaster)
     write_csv(results, output_dir(spark, catalog_dir, "model_comparison_csv"))
     scores = {r["model"]: r["wape"] for r in model_scores(results).collect()}
     report("model_comparison_run", train_rows=counts.get("train"), test_rows=counts.get("test"), **scores)

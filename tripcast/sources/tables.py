@@ -60,7 +60,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Quoted text may hold line breaks, so each file is read by one task.
     """
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
+    # A null value of its own keeps quoted empty text apart from null.
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0", multiLine=True, mode="FAILFAST").csv(path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
