@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from tripcast.config import work_dir
 from tripcast.llm.text import WORD, byte_class, has_run, lower_words, map_texts, text_bytes
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address begins where the characters before its "@" do, so only what follows is a pattern.
+BEFORE_AT = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+AFTER_AT = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+# A match can only begin at the first digit of a run; trying the others would take the square of its length.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORDS = re.compile(WORD)
@@ -55,33 +58,70 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def _is_ip(text: str) -> bool:
+    """Whether no part is above 255, however many zeros it begins with."""
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in text.split(".")))
+
+
+def _emails(text: str) -> list[tuple[int, int]]:
+    """Addresses from left to right; each begins behind the one before or the last other character."""
+    found, end = [], 0
+    for m in AFTER_AT.finditer(text):
+        before = max(end, text.rfind("@", end, m.start()) + 1)
+        start = before + len(text[before : m.start()].rstrip(BEFORE_AT))
+        if start < m.start():
+            found.append((start, m.end()))
+            end = m.end()
+    return found
+
+
 def known_entities(text: str, has_digit: bool = True) -> list[tuple[str, int, int]]:
     """Entities of fixed form in one text, by kind, then from left to right."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [("email", *span) for span in _emails(text)] if "@" in text else []
     if has_digit:
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if _is_ip(m[0])]
         found += [("card", *m.span()) for m in CARD.finditer(text) if _is_card(m[0])]
         if "+" in text:
             found += [("phone", *m.span()) for m in PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return found
 
 
-def _contexts(text: str, start: int) -> list[str]:
-    """The last word and the last two words before a place."""
-    before = text[max(0, start - 60) : start].lower().rstrip(OPENING).split()
+def _contexts(text: str, start: int, end_before: int) -> list[str]:
+    """The last word and the last two words before a place.
+
+    Inside a word, only what stands behind the string found before it counts.
+    """
+    between = text[end_before:start]
+    if end_before and not any(map(str.isspace, between)):
+        return [between.lower()] if between.rstrip(OPENING) else []
+    place, before = start, []
+    # Only the first word of a piece can be cut, so a third one makes the last two whole.
+    while len(before) < 3 and place:
+        place = max(0, start - 2 * max(start - place, 32))
+        before = text[place:start].lower().rstrip(OPENING).split()
     return [" ".join(before[-n:]) for n in (1, 2) if len(before) >= n]
 
 
+def _like_identifier(text: str) -> bool:
+    return "@" in text or len(_digits(text)) >= DIGITS_MIN
+
+
 def _identifiers(text: str, entities: list[tuple[str, int, int]]) -> list[dict]:
     """Seeds, and strings like identifiers that no seed overlaps, with their contexts."""
     found = [{"kind": k, "start": a, "end": b} for k, a, b in entities]
     place = 0
     for a, b in [*sorted((a, b) for _, a, b in entities), (len(text), len(text))]:
         for m in CANDIDATE.finditer(text, place, max(a, place)):
-            if "@" in m[0] or len(_digits(m[0])) >= DIGITS_MIN:
+            if _like_identifier(m[0]):
                 found.append({"kind": None, "start": m.start(), "end": m.end()})
         place = max(place, b)
-    return [f | {"value": text[f["start"] : f["end"]], "contexts": _contexts(text, f["start"])} for f in found]
+    end, contexts = 0, []
+    for one in sorted(found, key=lambda f: f["start"]):
+        if one["start"] >= end:
+            contexts = _contexts(text, one["start"], end)
+        one |= {"value": text[one["start"] : one["end"]], "contexts": contexts}
+        end = max(end, one["end"])
+    return found
 
 
 def trusted_patterns(occurrences: DataFrame, least_trust: float, least_seeds: int) -> DataFrame:
@@ -126,6 +166,7 @@ def plain_words(docs: DataFrame, key: Column, text_col: str, patterns: DataFrame
         # A pattern with too many other words here has too many in all documents.
         last = pa.array({p.split()[-1] for p, words in seen.items() if len(words) <= room[p]}, pa.string())
         words, counts = lower_words(texts)
+        words = pc.utf8_lower(words)
         hits = np.flatnonzero(pc.is_in(words, last).to_numpy(zero_copy_only=False))
         ends = np.cumsum(counts)
         owners = np.searchsorted(ends, hits, side="right")
@@ -158,11 +199,14 @@ def plain_words(docs: DataFrame, key: Column, text_col: str, patterns: DataFrame
 
 
 def _begins_identifier(text: str, start: int, end: int) -> bool:
-    """Whether a word is part of a string that looks like an identifier."""
-    if not re.search("[0-9@]", text[start:end + 10]):
+    """Whether an identifier begins in a word, wherever it ends."""
+    word = text[start:end]
+    if not re.search("[0-9@]", word):
         return False
-    near = text[start : end + 60]
-    return any(f["start"] < end - start for f in _identifiers(near, known_entities(near)))
+    begins = [start, *(start + m.end() for m in re.finditer(r"[\"'(<\[]", word))]
+    candidates = (CANDIDATE.match(text, place) for place in begins)
+    phone = PHONE.match(text, start + word.find("+")) if "+" in word else None
+    return any(m and _like_identifier(m[0]) for m in candidates) or bool(phone and 9 <= len(_digits(phone[0])) <= 15) or bool(known_entities(word))
 
 
 def find_personal_data(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from tripcast.llm.text import WORD
 TOLERANCE = 1e-6
 #: Steps in which rounding is corrected; a step moves about 1 / 4096 of a source.
 ROUNDING_STEPS = 4096
+#: A source this close to its target, as a share of it, isn't corrected further.
+NEAR = 1e-3
+#: Groups that a gap is filled from, and turns without any fitting group before it stays.
+GROUPS, IDLE_TURNS = 64, 3
 #: Figures of up to so many sources are sent to every executor; beyond, they are joined by shuffle.
 BROADCAST_SOURCES = 100_000
 
@@ -156,7 +161,14 @@ def mix_sources(
 
 
 def _corrected(rounded: DataFrame, most: int, sources: int) -> DataFrame:
-    """Move the documents nearest to their next step until each source meets its target."""
+    """Move documents by one copy until each source meets its target.
+
+    First those nearest to their next step move, as many as bring the source
+    closest. One large document may leave it far off. Then others that fit
+    into what is missing follow, in random order, until the source misses
+    ``NEAR`` of its target or less, or less than any document that can still
+    move. Rows that repeat an id and a size move together or not at all.
+    """
     missing = rounded.groupBy("number").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("missing"))
     rounded = rounded.join(_per_source(missing, sources), "number")
     up = F.col("missing") > 0
@@ -174,9 +186,40 @@ def _corrected(rounded: DataFrame, most: int, sources: int) -> DataFrame:
         .groupBy("number")
         .agg(F.min_by("step", "off").alias("last_step"))
     )
-    moved = F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False))
-    change = F.when(moved, F.when(up, 1).otherwise(-1)).otherwise(0)
-    return rounded.join(_per_source(best, sources), "number", "left").withColumn("copies", (F.col("copies") + change).cast("long"))
+    moved = _moved(rounded.join(_per_source(best, sources), "number", "left")).drop("missing", "step", "last_step")
+    idle = 0
+    for turn in count():
+        off = moved.groupBy("number").agg(F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("words"))
+        gaps = off.select("number", (F.col("target") - F.col("words")).alias("missing")).where(F.abs("missing") > NEAR * F.col("target"))
+        open_gaps = [(r.number, r.missing) for r in gaps.collect()]
+        if not open_gaps or idle == IDLE_TURNS:
+            break
+        spark, moved = moved.sparkSession, moved.checkpoint()
+        known = _per_source(spark.createDataFrame(open_gaps, "number int, missing double"), sources)
+        fits = movable & (F.col("size") <= F.abs("missing"))
+        fitting = moved.join(known, "number").where(fits)
+        rooms = [tuple(r) for r in fitting.groupBy("number").agg(F.first("missing"), F.sum("size")).collect()]
+        if not rooms:
+            break
+        # Groups of a small part of the gap each; twice the gap is enough to choose from.
+        place = F.pmod(F.xxhash64("doc_id", "size", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+        group = F.floor(place * GROUPS * F.col("fitting") / F.abs("missing"))
+        known = _per_source(spark.createDataFrame(rooms, "number int, missing double, fitting long"), sources)
+        stepped = moved.join(known, "number", "left").withColumn("step", F.when(fits & (group < 2 * GROUPS), group))
+        words = stepped.where("step is not null").groupBy("number", "step").agg(F.sum("size").alias("words"), F.first("missing").alias("missing"))
+        last = words.withColumn("words", so_far).where(F.col("words") <= F.abs("missing")).groupBy("number").agg(F.max("step").alias("last_step"))
+        lasts = [tuple(r) for r in last.collect()]
+        idle = 0 if lasts else idle + 1
+        known = _per_source(spark.createDataFrame(lasts, "number int, last_step long"), sources)
+        moved = _moved(stepped.join(known, "number", "left")).drop("missing", "fitting", "step", "last_step")
+    return moved
+
+
+def _moved(stepped: DataFrame) -> DataFrame:
+    """One copy more, or less where too many are taken, up to each source's last step."""
+    chosen = F.coalesce(F.col("step") <= F.col("last_step"), F.lit(False))
+    change = F.when(chosen, F.when(F.col("missing") > 0, 1).otherwise(-1)).otherwise(0)
+    return stepped.withColumn("copies", (F.col("copies") + change).cast("long"))
 
 
 def cycle_weights(*weights: float) -> Callable[[list], list[float]]:
@@ -187,9 +230,13 @@ def cycle_weights(*weights: float) -> Callable[[list], list[float]]:
 def take_mix(docs: DataFrame, weigh: Callable[[list], list[float]], share: float = 1.5, most: int = 2) -> DataFrame:
     """The mixed corpus itself: every row of ``docs`` as often as the mix takes it.
 
-    A column ``copy`` numbers the copies from 1 (``docs`` must not have it).
+    Texts that share an id, or have none, are counted apart; rows that repeat
+    id, text and source are taken alike. Columns are those of ``docs``.
     """
-    copies = mix_sources(docs, weigh, share, most).select(F.col("doc_id").alias("id"), "copies").distinct()
-    packed = docs.select(F.struct("*").alias("row"))
-    taken = packed.join(copies, F.col("row.doc_id").eqNullSafe(copies.id)).where("copies > 0")
-    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.col("source").alias("source"))
+    keyed = docs.select(key.alias("key"), "text", "source")
+    copies = mix_sources(keyed, weigh, share, most, id_col="key").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    copies = copies.select("doc_id.*", "copies").where("copies > 0")
+    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    same = packed.key.id.eqNullSafe(copies.id) & (packed.key.text_hash == copies.text_hash) & packed.key.source.eqNullSafe(copies.source)
+    return packed.join(copies, same).select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
