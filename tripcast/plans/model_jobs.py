@@ -77,7 +77,7 @@ def boosted_forecasts(spark: SparkSession, splits: list[DataFrame]) -> list[Data
     A fit runs many short jobs that leave most cores idle, so a few models
     are fitted side by side.
     """
-    fit = inheritable_thread_target(lambda split: boosted_forecast(spark, split)[0])
+    fit = inheritable_thread_target(spark)(lambda split: boosted_forecast(spark, split)[0])
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
         return list(pool.map(fit, splits))
 
