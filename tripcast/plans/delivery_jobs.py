@@ -67,9 +67,13 @@ def actual_hourly(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY, FEBRUARY])
 
 
-def scored_latest(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    latest = deliveries.latest_forecasts(typed(spark, catalog_dir))
-    scored = deliveries.score_against(latest, actual_hourly(spark, catalog_dir), STUDY_START, STUDY_END)
+def scored_latest(spark: SparkSession, catalog_dir: str, series: str | None = None) -> DataFrame:
+    """Latest forecasts with actuals, of one series if given."""
+    forecasts, hourly = typed(spark, catalog_dir), actual_hourly(spark, catalog_dir)
+    if series is not None:
+        forecasts = forecasts.where(F.col("unique_id") == series)
+        hourly = hourly.where(F.col("pickup_zone_id") == F.lit(series).try_cast("bigint"))
+    scored = deliveries.score_against(deliveries.latest_forecasts(forecasts), hourly, STUDY_START, STUDY_END)
     return scored.select("model", "unique_id", "ds", "forecast", "y")
 
 
@@ -111,8 +115,7 @@ def merged_forecasts(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def series_view(spark: SparkSession, catalog_dir: str, series: str = "161") -> DataFrame:
     """Actual against every model's forecast over time for one series."""
-    merged = merged_forecasts(spark, catalog_dir)
-    return merged.where(F.col("unique_id") == F.lit(series)).select(
+    return wide_forecasts(scored_latest(spark, catalog_dir, series)).select(
         "ds", F.col("y").alias("actual"), *schemas.MODEL_COLUMNS
     )
 

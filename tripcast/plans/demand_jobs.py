@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripcast.operators import cleaning, demand
 from tripcast.plans.common import CONTROL, FEBRUARY, JANUARY, TREATED, first_rows, output_dir, report
 from tripcast.sources import read_trips, read_zones, read_zones_csv, schemas
-from tripcast.sources.tables import SnapshotTable, replace_partitions, write_table
+from tripcast.sources.tables import replace_partitions, write_build, write_table
 
 
 def clean_trips(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -67,15 +67,10 @@ def zone_lookup_from_csv(spark: SparkSession, path: str) -> DataFrame:
     return validated_zones(read_zones_csv(spark, path))
 
 
-def hourly_table_path(spark: SparkSession, catalog_dir: str) -> str:
-    return output_dir(spark, catalog_dir, "hourly_zone_demand")
-
-
 def build_hourly_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Roll the January delivery up to hourly zone demand and store the table."""
     hourly = demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY])
-    store = SnapshotTable(spark, hourly_table_path(spark, catalog_dir), schemas.HOURLY_DEMAND)
-    return store.replace(hourly.sortWithinPartitions("pickup_hour", "pickup_zone_id"))
+    return write_build(hourly.sortWithinPartitions("pickup_hour", "pickup_zone_id"), output_dir(spark, catalog_dir, "hourly_zone_demand"))
 
 
 def hourly_zone_demand_build(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -99,18 +94,13 @@ def hourly_demand_two_months(spark: SparkSession, catalog_dir: str) -> DataFrame
     return demand.hourly_demand(read_trips(spark, catalog_dir), [JANUARY, FEBRUARY])
 
 
-def daily_table_path(spark: SparkSession, catalog_dir: str) -> str:
-    return output_dir(spark, catalog_dir, "daily_borough_demand")
-
-
 def build_daily_table(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Daily demand of the treated and control boroughs, stored and read back."""
     daily = demand.daily_demand(
         read_trips(spark, catalog_dir), read_zones(spark, catalog_dir),
         [JANUARY, FEBRUARY], [TREATED, CONTROL],
     )
-    store = SnapshotTable(spark, daily_table_path(spark, catalog_dir), schemas.DAILY_DEMAND)
-    return store.replace(daily.coalesce(1).sortWithinPartitions("ride_date", "borough"))
+    return write_build(daily.coalesce(1).sortWithinPartitions("ride_date", "borough"), output_dir(spark, catalog_dir, "daily_borough_demand"))
 
 
 def daily_borough_demand_build(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ All writes are idempotent so that a job that is stopped and rerun leaves the
 same table behind:
 
 * :func:`write_table` replaces a whole table (Spark's overwrite commit).
+* :func:`write_build` writes a table to a folder of its own and reads it back.
 * :func:`replace_partitions` replaces only the partitions present in the new
   rows (dynamic partition overwrite), leaving other partitions untouched.
 * :func:`SnapshotTable` keeps numbered, immutable snapshots of a keyed table;
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +31,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_build(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new, uniquely named build below ``path`` and read it back.
+
+    Builds never touch each other, so a result that still reads an earlier one
+    keeps working, and two jobs may build the same table at once.
+    """
+    build = os.path.join(path, f"build-{uuid.uuid4().hex}")
+    df.write.parquet(build)
+    return df.sparkSession.read.schema(df.schema).parquet(build)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest."""
     (
@@ -128,15 +141,6 @@ class SnapshotTable:
             os.path.join(self.path, f"v={version}")
         )
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the next snapshot and read it back.
-
-        Earlier snapshots stay, so results that still read one keep working.
-        """
-        version = (self.current_version() or 0) + 1
-        self.commit(df, version)
-        return self.read(version)
-
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as snapshot ``version`` (overwriting an uncommitted attempt)."""
         write_table(df.select(*[f.name for f in self.schema.fields]),
