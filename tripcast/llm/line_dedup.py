@@ -2,8 +2,9 @@
 
 Lines are compared by a 128-bit hash of their trimmed, lower-cased form.  The
 hashes are range-partitioned and sorted with document and position as further
-keys, so a line that fills a third of the corpus spreads over many partitions;
-each partition then streams through its runs and passes on one row per line.
+keys, so a line that fills a third of the corpus spreads over many partitions.
+It keeps them: the verdict on a shared line goes to each range that holds the
+line, and its places are settled range by range.
 The result is a bitmap of kept lines per document, not text.
 """
 
@@ -46,13 +47,14 @@ def keep_bitmaps(
         .select("doc_id", "text_hash", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"))
     )
     order = ["hash", "hash2", F.col("doc_id").desc(), "position"]
-    places = places.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    places = places.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("range", F.spark_partition_id()).checkpoint()
     shared = (
         places.groupBy("hash", "hash2")
-        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
+        .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"), F.min("range").alias("first"), F.max("range").alias("last"))
         .where(F.col("documents") >= min_docs)
+        .select("hash", "hash2", "keeper", F.explode(F.sequence("first", "last")).alias("range"))
     )
-    dropped = places.join(shared, ["hash", "hash2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    dropped = places.join(shared, ["hash", "hash2", "range"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     bit = F.expr(f"shiftleft(1L, cast(position % {WORD_BITS} as int))")
     words = dropped.groupBy("doc_id", "text_hash", F.floor(F.col("position") / WORD_BITS).cast("int").alias("word")).agg(
         F.bitwise_not(F.bit_or(bit)).alias("bits")
