@@ -24,6 +24,8 @@ from tripcast.llm.text import lower_words, map_texts
 SEED = 42
 #: Fingerprints in a tile, on average at most.
 TILE = 1024
+#: A fingerprint with one in so many rows is common; its rows go to so many tasks.
+COMMON, SLOTS = 1000, 64
 #: A fingerprint is four parts of 16 bits; a cell holds equal bit counts in all parts.
 PARTS, PART_BITS = 4, 16
 #: Base of the cell number: bit counts 0 to 16 and room for a neighbour's offset.
@@ -150,7 +152,7 @@ def near_duplicate_groups(
     """
     work_dir(docs.sparkSession)
     prints = document_fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents")).checkpoint()
     roots = connected_components(fingerprint_links(distinct, radius).checkpoint())
     linked = distinct.join(roots, distinct.fingerprint == roots.node).select("fingerprint", "root", "first_id")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
@@ -158,7 +160,15 @@ def near_duplicate_groups(
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest_id", "first_id").alias("component_id")
     )
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Copies of one text may be a third of all rows. Fingerprints that hold a thousandth or
+    # more, so at most a thousand, deal their rows out to several tasks. Slots stay the same
+    # when a task runs again, since the rows are read from the checkpoint.
+    common = distinct.where(F.col("documents") * COMMON >= distinct.agg(F.sum("documents")).scalar())
+    common = F.broadcast(common.select("fingerprint", F.lit(SLOTS).alias("slots")))
+    slots = F.coalesce("slots", F.lit(1))
+    dealt = prints.withColumn("row", F.monotonically_increasing_id()).join(common, "fingerprint", "left").withColumn("slot", F.col("row") % slots)
+    groups = groups.join(common, "fingerprint", "left").withColumn("slot", F.explode(F.sequence(F.lit(0), slots - 1)).alias("slot"))
+    return dealt.join(groups, ["fingerprint", "slot"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
