@@ -8,7 +8,7 @@ are linked, and linked documents form one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,10 @@ from tripcast.llm.components import connected_components, spanning_links
 from tripcast.llm.text import lower_words, map_texts
 
 SEED = 42
-#: Fingerprints in a tile, on average at most.
+#: Fingerprints in a tile, at most.
 TILE = 1024
 #: A fingerprint with one in so many rows is common; its rows go to so many tasks.
 COMMON, SLOTS = 1000, 64
-#: A fingerprint is four parts of 16 bits; a cell holds equal bit counts in all parts.
-PARTS, PART_BITS = 4, 16
-#: Base of the cell number: bit counts 0 to 16 and room for a neighbour's offset.
-BASE = 32
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -80,32 +76,54 @@ def document_fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id",
     return map_texts(docs, F.col(id_col), text_col, compute, "fingerprint long")
 
 
-def _cell(fingerprint: str) -> Column:
-    """Number of the cell: the bit counts of the fingerprint's parts as digits."""
-    parts = [
-        F.bit_count(F.shiftrightunsigned(fingerprint, PART_BITS * i).bitwiseAND((1 << PART_BITS) - 1)).cast("long")
-        for i in range(PARTS)
-    ]
-    return sum((part * BASE**i for i, part in enumerate(parts)), F.lit(0).cast("long"))
+def _parts(fingerprint: str, radius: int) -> Column:
+    """The fingerprint's parts, each a number and the bits it holds.
+
+    There is one part more than bits may differ, so two fingerprints within the
+    radius agree fully in at least one of them.
+    """
+    count = max(radius, 1) + 1
+    borders = [64 * i // count for i in range(count + 1)]
+    bits = lambda low, high: F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1)
+    return F.array(*(
+        F.struct(F.lit(i).alias("part"), bits(low, high).alias("value")) for i, (low, high) in enumerate(pairwise(borders))
+    ))
 
 
-def _steps(radius: int) -> list[int]:
-    """Differences between the numbers of cells that can hold a link, each pair once.
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted fingerprints into tiles that agree in a part.
 
-    Two fingerprints differ in at least as many bits as their parts' bit counts
-    differ, so tiles farther apart than the radius are never compared.
+    A value's run may go on in the next batch, so tiles end with their batch
+    and a single fingerprint is left out only if both its neighbours differ.
     """
-    offsets = product(range(-radius, radius + 1), repeat=PARTS)
-    numbers = (sum(x * BASE**i for i, x in enumerate(o)) for o in offsets if sum(map(abs, o)) <= radius)
-    return sorted(n for n in numbers if n >= 0)
+    for batch in batches:
+        part, value, ones = (batch.column(i).to_numpy() for i in range(3))
+        rows = len(part)
+        if not rows:
+            continue
+        new = np.ones(rows + 1, bool)
+        new[1:-1] = (part[1:] != part[:-1]) | (value[1:] != value[:-1])
+        starts = np.flatnonzero(new[:-1] | (np.arange(rows) % TILE == 0))
+        ends = np.append(starts[1:], rows)
+        alone = (ends - starts == 1) & new[starts] & new[ends] & (starts > 0) & (ends < rows)
+        members = pa.ListArray.from_arrays(pa.array(np.append(starts, rows), pa.int32()), batch.column(3))
+        first = batch.column(3).take(pa.array(starts))
+        columns = [pa.array(part[starts]), pa.array(value[starts]), pa.array(ones[starts]), pa.array(ones[ends - 1]), first, members]
+        yield pa.RecordBatch.from_arrays(columns, TILE_COLUMNS).filter(pa.array(~alone))
+
+
+TILE_COLUMNS = ["part", "value", "fewest", "most", "first", "members"]
 
 
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` that join every two fingerprints within ``radius`` bits.
 
-    Links of a dense group are thinned to those that keep it connected, so
-    their number stays in proportion to the fingerprints.  ``prints`` holds
-    distinct values in a column ``fingerprint``.
+    Only fingerprints that agree in a part are compared, tile by tile.  Within
+    such a group tiles follow the number of set bits, and two tiles whose
+    numbers differ by more than the radius are skipped.  Links of a dense group
+    are thinned to those that keep it connected, so their number stays in
+    proportion to the fingerprints.  ``prints`` holds distinct values in a
+    column ``fingerprint``.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,22 +137,23 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
                     ends = spanning_links(a[i[differ]], b[j[differ]])
                     yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in ends], ["a", "b"])
 
-    cells = prints.select("fingerprint", _cell("fingerprint").alias("cell"))
-    # At most 17 ** 4 cells exist, whatever the input.
-    tiles_of = F.broadcast(cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias("tiles")))
+    order = ["part", "value", "ones", "fingerprint"]
+    parts = prints.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(_parts("fingerprint", radius)).alias("own"))
     tiles = (
-        cells.join(tiles_of, "cell")
-        .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")))
-        .groupBy("cell", "tile")
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    left = tiles.select(
-        F.col("cell").alias("own"), F.col("tile").alias("own_tile"), F.col("members").alias("left"),
-        F.explode(F.array(*(F.col("cell") + step for step in _steps(radius)))).alias("cell"),
+        parts.select("own.part", "own.value", "ones", "fingerprint")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_tiles, "part int, value long, fewest int, most int, first long, members array<long>")
+        .checkpoint()
     )
-    once = (F.col("own") != F.col("cell")) | (F.col("own_tile") <= F.col("tile"))
-    pairs = left.join(tiles, "cell").where(once).select("left", F.col("members").alias("right"))
-    return pairs.mapInArrow(compare, "a long, b long")
+    # Pairs are found without the members, which then travel to wherever a pair is compared.
+    own, other = (tiles.select("part", "value", *(F.col(c).alias(side + c) for c in TILE_COLUMNS[2:5])) for side in ("own_", "other_"))
+    near = (F.col("own_fewest") - F.col("other_most") <= radius) & (F.col("other_fewest") - F.col("own_most") <= radius)
+    pairs = own.join(other, ["part", "value"]).where(near & (F.col("own_first") < F.col("other_first")))
+    members = lambda side: tiles.select("part", F.col("first").alias(f"{side}_first"), F.col("members").alias(side))
+    pairs = pairs.join(members("own"), ["part", "own_first"]).join(members("other"), ["part", "other_first"]).select("own", "other")
+    within = tiles.select(F.col("members").alias("own"), F.col("members").alias("other"))
+    return within.unionByName(pairs).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(
