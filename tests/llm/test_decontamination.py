@@ -37,3 +37,24 @@ def test_only_the_leaking_text_of_an_id_is_dropped(spark, documents):
     docs = documents([(None, leak, "a"), (None, clean[0], "a"), (None, clean[1], "a"), (1, leak, "a"), (1, clean[2], "a")])
     benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
     assert sorted(r.text for r in drop_contaminated(docs, benchmark).collect()) == sorted(clean)
+
+
+def test_similar_windows_give_away_passages_with_half_of_their_words_replaced(spark, documents):
+    # Made-up prose: few words are common and most are rare, as in any language.
+    rng = random.Random(7)
+    ordinary = lambda n: [f"w{int(20000 ** rng.random())}" for _ in range(n)]
+    items = {i: (ordinary(n), ordinary(4)) for i, n in enumerate([12, 17, 25, 33, 48, 66] * 10)}
+    rows = []
+    for i, (question, answer) in items.items():
+        replaced = set(rng.sample(range(len(question)), len(question) // 2))
+        question = [f"other{k}" if k in replaced else word for k, word in enumerate(question)]
+        rows.append((i, " ".join([*ordinary(100 + i), *question, *answer, *ordinary(90)]), "a"))
+    rows += [(100 + i, " ".join(ordinary(400)), "a") for i in range(100)]
+    texts = [(i, f"{' '.join(question)}. {' '.join(answer)}") for i, (question, answer) in items.items()]
+    benchmark = spark.createDataFrame([(i, text.replace(".", " .")) for i, text in texts], "item_id long, text string")
+    find = lambda **limits: {(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark, **limits).collect()}
+    found = find()
+    assert [(doc, item) for doc, item in found if doc != item] == []
+    assert len(found) >= 0.9 * len(items)
+    # No window is as similar as this, so only counts of words are left.
+    assert len(find(cosine=1.1)) < 0.5 * len(items)

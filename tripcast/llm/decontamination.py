@@ -1,10 +1,11 @@
 """Find documents that hold passages of a benchmark, also reworded ones.
 
-Every overlapping window of a document that has enough of an item's words is a
-candidate, so none that the later checks accept can be missed.  The longest
-common subsequence of words, and the item's answer, then decide.  Matches are
-graded by their cosine in a latent space of the items, found by a randomised
-singular value decomposition of their TF-IDF vectors.
+Overlapping windows of each document are compared with the items in a latent
+space, found by a randomised singular value decomposition of the items' TF-IDF
+vectors.  Windows with a high cosine are candidates even if many words were
+replaced; those with enough of an item's words always are, so that text around
+a passage cannot hide it.  The longest common subsequence of words, and the
+item's answer, then decide.
 """
 
 from __future__ import annotations
@@ -42,6 +43,16 @@ class Item:
     answer: list[str]
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Shares of an item's words that make a leak, and the cosine of similar windows."""
+
+    overlap: float
+    partial: float
+    reworded: float
+    cosine: float
+
+
 def _closing_sentence(text: str) -> str:
     sentences = [s for s in re.split(r"[.!?\n]+(?=\s|$)", text) if s.strip()]
     return sentences[-1] if sentences else ""
@@ -114,9 +125,10 @@ def _latent_space(benchmark: DataFrame, vocabulary: pa.Array, weights: np.ndarra
 class Searcher:
     """Candidate search and checks for a fixed set of benchmark items."""
 
-    def __init__(self, items: list[Item], vocabulary: pa.Array, space: np.ndarray, overlap: float, partial: float):
-        self.vocabulary, self.space = vocabulary, space
-        self.overlap, self.partial = overlap, partial
+    def __init__(self, items: list[Item], vocabulary: pa.Array, weights: np.ndarray, space: np.ndarray, limits: Limits):
+        self.vocabulary, self.weights, self.limits = vocabulary, weights, limits
+        # Words that no item has lie at the origin.
+        self.space = np.vstack([space, np.zeros_like(space[:1])])
         cells = lambda item: -(-(math.ceil(STRETCH * len(item.words)) + CELL - 1) // CELL)
         self.items = sorted(items, key=cells)
         self.codes = [pc.index_in(pa.array(i.words, pa.string()), vocabulary).to_numpy() for i in self.items]
@@ -125,7 +137,11 @@ class Searcher:
         self.members = np.zeros((len(vocabulary) + 1, len(items)), np.uint8)
         for i, codes in enumerate(self.codes):
             self.members[codes, i] = 1
-        self.least = np.array([math.ceil(min(overlap, partial) * len(i.words) - 1e-9) for i in self.items])
+        least = lambda share: np.array([math.ceil(share * len(i.words) - 1e-9) for i in self.items])
+        self.least = least(min(limits.overlap, limits.partial))
+        self.least_if_similar = np.minimum(self.least, least(limits.reworded))
+        directions = np.array([self.space[codes].sum(axis=0) for codes in self.codes])
+        self.directions = directions / np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-12)
         sizes = np.array([cells(i) for i in self.items])
         self.groups = [(int(n), *np.searchsorted(sizes, [n, n + 1]).tolist()) for n in np.unique(sizes)]
 
@@ -143,19 +159,31 @@ class Searcher:
             starts = (ends - counts)[owner] + CELL * number
             last_cell = np.cumsum(cells)[owner]
             sums = np.zeros((len(owner) + 1, len(self.items)), np.int32)
+            latent = np.zeros((len(owner) + 1, self.space.shape[1]))
             for k in range(CELL):
                 inside = starts + k < ends[owner]
-                sums[1:] += self.members[np.where(inside, codes[np.minimum(starts + k, len(codes) - 1)], other)]
+                here = np.where(inside, codes[np.minimum(starts + k, len(codes) - 1)], other)
+                sums[1:] += self.members[here]
+                latent[1:] += self.space[here]
             np.cumsum(sums, axis=0, out=sums)
+            np.cumsum(latent, axis=0, out=latent)
             here = np.arange(len(owner))
             for size, first_item, end_item in self.groups:
-                own = sums[:, first_item:end_item]
+                own = slice(first_item, end_item)
+                end = np.minimum(here + size, last_cell)
                 # A common subsequence is no longer than the item's words found here.
-                enough = own[np.minimum(here + size, last_cell)] - own[here] >= self.least[first_item:end_item]
-                for cell, i in np.argwhere(enough).tolist():
+                shared = sums[end, own] - sums[here, own]
+                enough = shared >= self.least[own]
+                some = np.flatnonzero((shared >= self.least_if_similar[own]).any(axis=1))
+                windows = latent[end[some]] - latent[some]
+                lengths = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
+                similar = np.zeros_like(enough)
+                similar[some] = windows @ self.directions[own].T >= self.limits.cosine * lengths
+                similar &= shared >= self.least_if_similar[own]
+                for cell, i in np.argwhere(enough | similar).tolist():
                     text, item = int(owner[cell]), first_item + i
                     first, last = int(starts[cell]), min(int(starts[cell]) + size * CELL, int(ends[text]))
-                    match = self._check(item, codes[first:last], words[first:last])
+                    match = self._check(item, codes[first:last], words[first:last], bool(similar[cell, i]))
                     if match:
                         match["first_word"] = first - int(ends[text] - counts[text])
                         known = found[text].get(match["item_id"])
@@ -163,20 +191,25 @@ class Searcher:
                             found[text][match["item_id"]] = match
         return [list(f.values()) for f in found]
 
-    def _check(self, number: int, codes: np.ndarray, region: pa.Array) -> dict | None:
-        item, own = self.items[number], self.codes[number]
+    def _check(self, number: int, codes: np.ndarray, region: pa.Array, similar: bool) -> dict | None:
+        item, own, limits = self.items[number], self.codes[number], self.limits
+        least = (self.least_if_similar if similar else self.least)[number]
         shared = codes[self.members[codes, number] > 0]
         # Nor does it hold a word more often than the item does.
         different, times = self.counts[number]
         here = np.bincount(np.searchsorted(different, shared), minlength=len(different))
-        if np.minimum(here, times).sum() < self.least[number]:
+        both = np.minimum(here, times)
+        if both.sum() < least:
             return None
+        # Common words alone don't make a reworded passage.
+        rareness = self.weights[different]
+        similar = similar and both @ rareness >= limits.reworded * (times @ rareness)
         common = common_words(own.tolist(), shared.tolist())
-        if common < self.least[number]:
+        if common < least:
             return None
         overlap = common / len(item.words)
         answered = bool(item.answer) and common_words(item.answer, region.to_pylist()) == len(item.answer)
-        if overlap >= self.overlap or overlap >= self.partial and answered:
+        if overlap >= limits.overlap or answered and (similar or overlap >= limits.partial):
             a, b = self.space[own].sum(axis=0), self.space[shared].sum(axis=0)
             cosine = float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-12))
             return {"item_id": item.item_id, "overlap": overlap, "answered": answered, "cosine": cosine}
@@ -185,14 +218,16 @@ class Searcher:
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, overlap: float = 0.8, partial: float = 0.6,
-    id_col: str = "doc_id", text_col: str = "text", answer_col: str | None = None,
+    reworded: float = 0.4, cosine: float = 0.5, id_col: str = "doc_id", text_col: str = "text", answer_col: str | None = None,
 ) -> DataFrame:
     """Return one row per document and benchmark item found in it.
 
     ``benchmark`` has ``item_id`` and ``text``, and perhaps an answer column;
     without one, an item's closing sentence counts as its answer.  A window
     leaks an item if their longest common subsequence holds ``overlap`` of the
-    item's words, or ``partial`` of them and the whole answer.  Columns:
+    item's words, or ``partial`` of them and the whole answer.  In a window
+    whose cosine with the item is at least ``cosine``, ``reworded`` of them, also
+    when weighted by rareness, and the whole answer are enough.  Columns:
     ``doc_id``, ``item_id``, ``overlap``, ``answered``, ``cosine`` (of the item
     and its words found there), ``first_word`` (where the match's surroundings
     begin).
@@ -206,15 +241,16 @@ def find_leaks(
     numbered = benchmark.select("item_id", F.col("text").cast("string").alias("text"), answer.cast("string").alias("answer"))
     blocks = max(1, -(-numbered.count() // ITEMS_AT_ONCE))
     item_type = benchmark.schema["item_id"].dataType
+    limits = Limits(overlap, partial, reworded, cosine)
     results = None
     for k in range(blocks):
         own = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
-        found = _find_items(docs, own, item_type, overlap, partial, id_col, text_col)
+        found = _find_items(docs, own, item_type, limits, id_col, text_col)
         results = found if results is None else results.unionByName(found)
     return results
 
 
-def _find_items(docs, benchmark, item_type, overlap, partial, id_col, text_col) -> DataFrame:
+def _find_items(docs, benchmark, item_type, limits, id_col, text_col) -> DataFrame:
     rows = benchmark.where("text is not null").collect()
     split = lambda text: lower_words(pa.array([text], pa.string()))[0].to_pylist()
     items = [Item(r.item_id, split(r.text), split(r.answer if r.answer else _closing_sentence(r.text))) for r in rows]
@@ -225,7 +261,7 @@ def _find_items(docs, benchmark, item_type, overlap, partial, id_col, text_col)
         frequency, documents = _document_frequency(docs, text_col, vocabulary)
         weights = np.log((documents + 1) / (frequency + 1)) + 0.01
         space = _latent_space(benchmark, vocabulary, weights) * weights[:, None].astype(np.float32)
-        searcher = Searcher(items, vocabulary, space, overlap, partial)
+        searcher = Searcher(items, vocabulary, weights, space, limits)
         shared = docs.sparkSession.sparkContext.broadcast(searcher)
         search = lambda texts: [pa.array(shared.value.search(texts), kind)]
     else:
