@@ -34,6 +34,8 @@ STRETCH = 1.5
 RANK, EXTRA, SEED = 64, 10, 11
 #: Items compared at a time, so that what each task holds has a fixed bound.
 ITEMS_AT_ONCE = 2_000
+#: Words of overlapping windows laid out at a time.
+WORDS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -180,10 +182,10 @@ class Searcher:
                 similar = np.zeros_like(enough)
                 similar[some] = windows @ self.directions[own].T >= self.limits.cosine * lengths
                 similar &= shared >= self.least_if_similar[own]
-                for cell, i in np.argwhere(enough | similar).tolist():
-                    text, item = int(owner[cell]), first_item + i
-                    first, last = int(starts[cell]), min(int(starts[cell]) + size * CELL, int(ends[text]))
-                    match = self._check(item, codes[first:last], words[first:last], bool(similar[cell, i]))
+                stops = np.minimum(starts + size * CELL, ends[owner])
+                for item, cell, alike in self._promising(first_item, enough, similar, codes, starts, stops):
+                    text, first, last = int(owner[cell]), int(starts[cell]), int(stops[cell])
+                    match = self._check(item, codes[first:last], words[first:last], alike)
                     if match:
                         match["first_word"] = first - int(ends[text] - counts[text])
                         known = found[text].get(match["item_id"])
@@ -191,21 +193,38 @@ class Searcher:
                             found[text][match["item_id"]] = match
         return [list(f.values()) for f in found]
 
+    def _promising(
+        self, first_item: int, enough: np.ndarray, similar: np.ndarray, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> Iterator[tuple[int, int, bool]]:
+        """Candidates that hold enough of the item, counting no word more often than the item does.
+
+        A similar window must also hold enough of the item's rareness, since
+        common words alone don't make a reworded passage.
+        """
+        candidates = enough | similar
+        for i in np.flatnonzero(candidates.any(axis=0)).tolist():
+            item, cells = first_item + i, np.flatnonzero(candidates[:, i])
+            different, times = self.counts[item]
+            rareness = self.weights[different]
+            width = int((stops - starts)[cells].max())
+            for some in np.array_split(cells, -(-len(cells) * (width + len(different)) // WORDS_AT_ONCE)):
+                places = starts[some][:, None] + np.arange(width)
+                window = np.where(places < stops[some][:, None], codes[np.minimum(places, len(codes) - 1)], len(self.vocabulary))
+                number = np.minimum(np.searchsorted(different, window), len(different) - 1)
+                row, column = np.nonzero(different[number] == window)
+                here = np.bincount(row * len(different) + number[row, column], minlength=len(some) * len(different))
+                both = np.minimum(here.reshape(-1, len(different)), times)
+                held = both.sum(axis=1)
+                alike = similar[some, i] & (held >= self.least_if_similar[item])
+                alike &= both @ rareness >= self.limits.reworded * (times @ rareness)
+                kept = alike | (held >= self.least[item])
+                yield from ((item, *found) for found in zip(some[kept].tolist(), alike[kept].tolist()))
+
     def _check(self, number: int, codes: np.ndarray, region: pa.Array, similar: bool) -> dict | None:
         item, own, limits = self.items[number], self.codes[number], self.limits
-        least = (self.least_if_similar if similar else self.least)[number]
         shared = codes[self.members[codes, number] > 0]
-        # Nor does it hold a word more often than the item does.
-        different, times = self.counts[number]
-        here = np.bincount(np.searchsorted(different, shared), minlength=len(different))
-        both = np.minimum(here, times)
-        if both.sum() < least:
-            return None
-        # Common words alone don't make a reworded passage.
-        rareness = self.weights[different]
-        similar = similar and both @ rareness >= limits.reworded * (times @ rareness)
         common = common_words(own.tolist(), shared.tolist())
-        if common < least:
+        if common < (self.least_if_similar if similar else self.least)[number]:
             return None
         overlap = common / len(item.words)
         answered = bool(item.answer) and common_words(item.answer, region.to_pylist()) == len(item.answer)
