@@ -175,15 +175,14 @@ class Searcher:
                 end = np.minimum(here + size, last_cell)
                 # A common subsequence is no longer than the item's words found here.
                 shared = sums[end, own] - sums[here, own]
-                enough = shared >= self.least[own]
-                some = np.flatnonzero((shared >= self.least_if_similar[own]).any(axis=1))
-                windows = latent[end[some]] - latent[some]
+                cells = np.flatnonzero((shared >= self.least_if_similar[own]).any(axis=1))
+                shared, windows = shared[cells], latent[end[cells]] - latent[cells]
                 lengths = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-12)
-                similar = np.zeros_like(enough)
-                similar[some] = windows @ self.directions[own].T >= self.limits.cosine * lengths
+                similar = windows @ self.directions[own].T >= self.limits.cosine * lengths
                 similar &= shared >= self.least_if_similar[own]
+                enough = shared >= self.least[own]
                 stops = np.minimum(starts + size * CELL, ends[owner])
-                for item, cell, alike in self._promising(first_item, enough, similar, codes, starts, stops):
+                for item, cell, alike in self._promising(first_item, cells, enough, similar, codes, starts, stops):
                     text, first, last = int(owner[cell]), int(starts[cell]), int(stops[cell])
                     match = self._check(item, codes[first:last], words[first:last], alike)
                     if match:
@@ -194,20 +193,21 @@ class Searcher:
         return [list(f.values()) for f in found]
 
     def _promising(
-        self, first_item: int, enough: np.ndarray, similar: np.ndarray, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+        self, first_item: int, cells: np.ndarray, enough: np.ndarray, similar: np.ndarray,
+        codes: np.ndarray, starts: np.ndarray, stops: np.ndarray,
     ) -> Iterator[tuple[int, int, bool]]:
         """Candidates that hold enough of the item, counting no word more often than the item does.
 
         A similar window must also hold enough of the item's rareness, since
         common words alone don't make a reworded passage.
         """
-        candidates = enough | similar
+        candidates, starts, stops = enough | similar, starts[cells], stops[cells]
         for i in np.flatnonzero(candidates.any(axis=0)).tolist():
-            item, cells = first_item + i, np.flatnonzero(candidates[:, i])
+            item, chosen = first_item + i, np.flatnonzero(candidates[:, i])
             different, times = self.counts[item]
             rareness = self.weights[different]
-            width = int((stops - starts)[cells].max())
-            for some in np.array_split(cells, -(-len(cells) * (width + len(different)) // WORDS_AT_ONCE)):
+            width = int((stops - starts)[chosen].max())
+            for some in np.array_split(chosen, -(-len(chosen) * (width + len(different)) // WORDS_AT_ONCE)):
                 places = starts[some][:, None] + np.arange(width)
                 window = np.where(places < stops[some][:, None], codes[np.minimum(places, len(codes) - 1)], len(self.vocabulary))
                 number = np.minimum(np.searchsorted(different, window), len(different) - 1)
@@ -218,7 +218,7 @@ class Searcher:
                 alike = similar[some, i] & (held >= self.least_if_similar[item])
                 alike &= both @ rareness >= self.limits.reworded * (times @ rareness)
                 kept = alike | (held >= self.least[item])
-                yield from ((item, *found) for found in zip(some[kept].tolist(), alike[kept].tolist()))
+                yield from ((item, *found) for found in zip(cells[some[kept]].tolist(), alike[kept].tolist()))
 
     def _check(self, number: int, codes: np.ndarray, region: pa.Array, similar: bool) -> dict | None:
         item, own, limits = self.items[number], self.codes[number], self.limits
