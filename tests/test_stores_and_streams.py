@@ -1,5 +1,8 @@
 import datetime as dt
+import json
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tests.helpers import trip, trips_df
 from tripcast.operators import demand, deliveries
 from tripcast.plans.demand_jobs import build_hourly_table, ingest_deliveries, merge_month
 from tripcast.sources import schemas
+from tripcast.sources.tables import OPEN_PARTITIONS
 from tripcast.streaming import demand_stream, forecast_stream
 from tripcast.streaming.snapshots import file_stream
 
@@ -104,6 +108,49 @@ def test_reingesting_a_delivery_replaces_its_month(spark, scratch):
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, df.collect()))
 
 
+def test_ingesting_more_months_than_are_written_side_by_side(spark, scratch):
+    months = [dt.date(2015 + i // 12, i % 12 + 1, 1) for i in range(2 * OPEN_PARTITIONS)]
+    rows = [trip(dt.datetime.combine(m, dt.time(k)), zone=k + 1, file_month=m) for k in range(5) for m in months]
+    df = trips_df(spark, rows).coalesce(1)
+    path = os.path.join(scratch, "trips")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    ingest_deliveries(df, path)
+    ingest_deliveries(df.where(F.col("file_month") >= F.lit(months[10])), path)
+    stored = spark.read.schema(schemas.TRIPS).parquet(path)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, df.collect()))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
+
+
+# Stores 40,000 made-up trips of two months, taking turns, in a session that logs its tasks.
+INGEST_WITH_LOG = """
+import datetime as dt, sys
+from pyspark.sql import SparkSession, functions as F
+from tests.helpers import trip, trips_df
+from tripcast.plans.demand_jobs import ingest_deliveries
+
+folder = sys.argv[1]
+spark = SparkSession.builder.master("local[1]").config(map={
+    "spark.ui.enabled": "false", "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/log",
+    "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}).getOrCreate()
+rows = [trip(dt.datetime(2019, m, 5), file_month=dt.date(2019, m, 1)) for m in (1, 2)]
+copies = F.explode(F.sequence(F.lit(1), F.lit(20_000)))
+ingest_deliveries(trips_df(spark, rows).coalesce(1).withColumn("copy", copies).drop("copy"), f"{folder}/trips")
+spark.stop()
+"""
+
+
+def test_ingesting_does_not_hold_a_delivery_in_memory(spark, scratch):
+    os.makedirs(os.path.join(scratch, "log"))
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", INGEST_WITH_LOG, scratch], cwd=root, check=True, timeout=300)
+    assert spark.read.parquet(os.path.join(scratch, "trips")).count() == 40_000
+    (log,) = os.listdir(os.path.join(scratch, "log"))
+    with open(os.path.join(scratch, "log", log)) as lines:
+        tasks = [e["Task Metrics"] for e in map(json.loads, lines) if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) == 40_000
+    assert max(t["Peak Execution Memory"] for t in tasks) < 1_000_000  # the rows take several times that
+
+
 def test_month_merge_is_idempotent_and_order_free(spark, scratch):
     df = trips_df(spark, sample_trips(spark))
     expected = sorted(demand.hourly_demand(df, [JAN, FEB]).collect())

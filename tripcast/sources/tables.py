@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,14 +43,38 @@ def write_build(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(build)
 
 
+# Partitions one task may write side by side: two years of months.
+OPEN_PARTITIONS = 24
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession):
+    """Let tasks write up to ``OPEN_PARTITIONS`` partitions row by row as they come.
+
+    Otherwise each task first sorts its whole input by partition, in memory.
+    Rows of further partitions are still sorted.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(OPEN_PARTITIONS))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; keep the rest."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    with unsorted_partitions(df.sparkSession):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(path)
+        )
 
 
 # Text survives a round trip whole: a quote is doubled, a backslash means itself,
